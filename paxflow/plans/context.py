@@ -58,3 +58,27 @@ class Context:
     def checkin_demand(self, dataset: str | None = None) -> DataFrame:
         d = self.demand.filter(F.col("zone") == "checkin")
         return d if dataset is None else d.filter(F.col("dataset") == dataset)
+
+
+class SensorContext(Context):
+    """Context with decoded readings and flight features for the sensor feedback loop."""
+
+    @cached_property
+    def decoded(self):
+        from paxflow.operators.sensors import decode_payloads
+        return decode_payloads(self.t.sensor_payloads, self.t.sites)
+
+    @property
+    def readings(self) -> DataFrame:
+        return self.decoded[0]
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.decoded[1]
+
+    @cached_property
+    def checkin_features(self) -> DataFrame:
+        return dm.checkin_features(self.demand)
+
+    def features(self, zone: str) -> DataFrame:
+        return self.checkin_features if zone == "checkin" else dm.zone_features(self.demand, zone)
