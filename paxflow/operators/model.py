@@ -33,6 +33,9 @@ FEATURE_SUBSET = "0.8"
 MIN_PER_LEAF = 5
 MAX_TREES = 1000
 PATIENCE = 50
+# Trees fitted per model by default: a budget under the 1000-tree cap that keeps a
+# fit within tens of seconds on a small cluster; jobs pass a larger one when needed.
+DEFAULT_TREE_BUDGET = 150
 MAPE_MIN_ACTUAL = 10
 
 
@@ -61,25 +64,23 @@ class FitResult:
 
 
 def fit_forecaster(split: DataFrame, features: list[str], target: str = "total_pax",
-                   initial_trees: int = 100, max_trees: int = MAX_TREES) -> FitResult:
-    """Fit trees on the training rows and keep the count with the least validation error.
-
-    Starts with ``initial_trees``; while the best count lies within ``PATIENCE`` trees
-    of the end and the cap allows, refits with twice as many. The final model is
-    refitted with exactly the kept count (same seed, so the same leading trees).
+                   tree_budget: int = DEFAULT_TREE_BUDGET) -> FitResult:
+    """Fit up to ``tree_budget`` trees (never more than 1000) and keep the best prefix.
+
+    ``evaluateEachIteration`` scores every prefix of the fitted sequence on the
+    validation rows in one pass; the kept count minimises validation absolute error.
+    When that count lies ``PATIENCE`` or more trees before the budget, this is the
+    count early stopping would keep. The final model is refitted with exactly the
+    kept count (same seed, so the same leading trees).
     """
     train = split.filter(~F.col("is_validation")).withColumn(target, F.col(target).cast("double"))
     valid = split.filter(F.col("is_validation")).withColumn(target, F.col(target).cast("double"))
-    n = min(initial_trees, max_trees)
-    while True:
-        model = _pipeline(features, n, target).fit(train)
-        gbt = model.stages[-1]
-        assembled = model.stages[0].transform(valid)
-        errors = list(gbt.evaluateEachIteration(assembled, "absolute")) if valid.take(1) else []
-        best = (min(range(len(errors)), key=lambda i: errors[i]) + 1) if errors else n
-        if best + PATIENCE <= n or n >= max_trees:
-            break
-        n = min(max_trees, n * 2)
+    n = max(1, min(tree_budget, MAX_TREES))
+    model = _pipeline(features, n, target).fit(train)
+    errors = []
+    if valid.take(1):
+        errors = list(model.stages[-1].evaluateEachIteration(model.stages[0].transform(valid), "absolute"))
+    best = (min(range(len(errors)), key=lambda i: errors[i]) + 1) if errors else n
     if best != n:
         model = _pipeline(features, best, target).fit(train)
     return FitResult(model=model, trees=best, validation_errors=errors)

@@ -49,7 +49,7 @@ def write_new_version(spark: SparkSession, df: DataFrame, table: str,
                       partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a new location and return the stored table read back."""
     path = write_table(df, new_location(spark, table), partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -60,3 +60,15 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def export_csv(df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").option("header", True).csv(path)
     return path
+
+
+def replace_keys(current: DataFrame | None, new: DataFrame, covered: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``current`` whose keys are not covered, plus the new rows.
+
+    ``covered`` lists every key the new data replaces, including keys whose
+    replacement is empty, so an empty replacement clears them.
+    """
+    if current is None:
+        return new
+    kept = current.join(covered.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(new, allowMissingColumns=True)
