@@ -16,7 +16,6 @@ from paxflow.functions.timecols import hhmm
 from paxflow.functions.zones import UNIT_NAMES, zone_lookup
 
 DEFAULT_EMPLOYEE = "employee"
-ACTION_ORDER = F.struct("action_ts", "seq")
 WHITESPACE_EDGES = r"^\s+|\s+$"
 
 LIFECYCLE_COLUMNS = ["alert_id", "site_id", "zone", "type", "window_start", "units_to_open",
