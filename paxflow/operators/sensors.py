@@ -31,31 +31,22 @@ OVERESTIMATE_RATIO = 0.5
 MIN_CALIBRATION_MATCHES = 5
 
 
-def _present(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant").isNotNull()
+PAYLOAD_FIELDS = ["device_eui", "timestamp", "zone", "people_count_in", "people_count_out", "line1_in",
+                  "line1_out"]
+# Count fields that may be JSON null (they are optional in the message format).
+NULLABLE_FIELDS = {"timestamp", "line1_in", "line1_out"}
 
 
-def _is_null(v: Column, name: str) -> Column:
-    return F.is_variant_null(F.variant_get(v, f"$.{name}", "variant"))
+def _int_field(name: str):
+    """(value, problem) for an integer field that may be a number or integer text.
 
-
-def _type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
-
-
-def _text(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "string")
-
-
-def _int_field(v: Column, name: str, nullable: bool):
-    """(value, problem) for an integer field that may be a number or integer text."""
-    text = _text(v, name)
-    t = _type(v, name)
-    is_int = (t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | ((t == "STRING") & text.rlike(INTEGER_TEXT)))
-    value = F.when(is_int, text.try_cast("bigint"))
-    present = _present(v, name)
-    null = _is_null(v, name)
-    bad = present & ~(null if nullable else F.lit(False)) & value.isNull()
+    The field was extracted once as VARIANT into column ``_f_<name>``.
+    """
+    f = F.col(f"_f_{name}")
+    text = F.col(f"_t_{name}")
+    value = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    null = F.is_variant_null(f)
+    bad = f.isNotNull() & value.isNull() & (F.lit(name in NULLABLE_FIELDS) & null).eqNullSafe(F.lit(False))
     return value, bad
 
 
@@ -65,23 +56,29 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     A reading needs a JSON object body with a string ``device_eui``. Counts and the
     timestamp must be integers or integer text; ``line1_*`` and ``timestamp`` may be
     null, the ``people_count_*`` counts may not. ``zone``, when present, must be a string.
+    The body is parsed once, each field is extracted once, and every check reads
+    the extracted field.
     """
-    v = F.try_parse_json(F.col("body"))
-    p = payloads.withColumn("_v", v)
-    v = F.col("_v")
-    pc_in, bad_pc_in = _int_field(v, "people_count_in", nullable=False)
-    pc_out, bad_pc_out = _int_field(v, "people_count_out", nullable=False)
-    l1_in, bad_l1_in = _int_field(v, "line1_in", nullable=True)
-    l1_out, bad_l1_out = _int_field(v, "line1_out", nullable=True)
-    ts_raw, bad_ts = _int_field(v, "timestamp", nullable=True)
-    zone_ok = ~_present(v, "zone") | (_type(v, "zone") == "STRING")
+    p = payloads.withColumn("_v", F.try_parse_json(F.col("body")))
+    p = p.withColumns({f"_f_{n}": F.variant_get(F.col("_v"), f"$.{n}", "variant") for n in PAYLOAD_FIELDS})
+    p = p.withColumns({
+        **{f"_t_{n}": F.variant_get(F.col(f"_f_{n}"), "$", "string") for n in PAYLOAD_FIELDS},
+        "_obj": F.schema_of_variant(F.col("_v")).startswith("OBJECT"),
+        "_dev_str": F.schema_of_variant(F.col("_f_device_eui")) == "STRING",
+        "_zone_ok": F.col("_f_zone").isNull() | (F.schema_of_variant(F.col("_f_zone")) == "STRING"),
+    })
+    pc_in, bad_pc_in = _int_field("people_count_in")
+    pc_out, bad_pc_out = _int_field("people_count_out")
+    l1_in, bad_l1_in = _int_field("line1_in")
+    l1_out, bad_l1_out = _int_field("line1_out")
+    ts_raw, bad_ts = _int_field("timestamp")
     reason = (
         F.when(F.col("_v").isNull(), F.lit("not_json"))
-        .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_object"))
-        .when(_type(v, "device_eui").isNull() | (_type(v, "device_eui") != "STRING"), F.lit("no_device_eui"))
+        .when(~F.col("_obj"), F.lit("not_object"))
+        .when(~F.coalesce(F.col("_dev_str"), F.lit(False)), F.lit("no_device_eui"))
         .when(bad_pc_in | bad_pc_out | bad_l1_in | bad_l1_out, F.lit("bad_count"))
         .when(bad_ts, F.lit("bad_timestamp"))
-        .when(~zone_ok, F.lit("bad_zone"))
+        .when(~F.col("_zone_ok"), F.lit("bad_zone"))
     )
     received = F.col("received_at")
     ts = (
@@ -89,19 +86,34 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         .when(ts_raw > MILLIS_THRESHOLD, F.timestamp_millis(ts_raw))
         .otherwise(F.timestamp_seconds(ts_raw))
     )
+    first_nonzero_in = F.coalesce(F.nullif(F.coalesce(pc_in, F.lit(0)), F.lit(0)), F.nullif(l1_in, F.lit(0)), F.lit(0))
+    first_nonzero_out = F.coalesce(F.nullif(F.coalesce(pc_out, F.lit(0)), F.lit(0)), F.nullif(l1_out, F.lit(0)),
+                                   F.lit(0))
     return p.select(
         "msg_id", "site_id", "channel", "received_at", "body",
         reason.alias("reject_reason"),
-        _text(v, "device_eui").alias("device_eui"),
-        F.coalesce(_text(v, "zone"), F.lit(CHECKIN)).alias("zone"),
+        F.col("_t_device_eui").alias("device_eui"),
+        F.coalesce(F.col("_t_zone"), F.lit(CHECKIN)).alias("zone"),
         ts.alias("ts"),
-        F.coalesce(F.nullif(F.coalesce(pc_in, F.lit(0)), F.lit(0)), F.nullif(l1_in, F.lit(0)), F.lit(0))
-        .cast("bigint").alias("count_in"),
-        F.coalesce(F.nullif(F.coalesce(pc_out, F.lit(0)), F.lit(0)), F.nullif(l1_out, F.lit(0)), F.lit(0))
-        .cast("bigint").alias("count_out"),
+        first_nonzero_in.cast("bigint").alias("count_in"),
+        first_nonzero_out.cast("bigint").alias("count_out"),
     )
 
 
+def _split_rows(parsed: DataFrame, rejected: bool, columns: list[str]) -> DataFrame:
+    """Rows that were (or were not) rejected.
+
+    Written as ``inline`` of a zero- or one-element array rather than a filter, so the
+    decoded columns are generator outputs: neither this condition nor a later filter
+    (such as a look-back on ``ts``) can be pushed below the projection that parses
+    the body, which would inline the parse into the filter and parse every message again.
+    """
+    cond = F.col("reject_reason").isNotNull() if rejected else F.col("reject_reason").isNull()
+    row = F.struct(*[F.col(c) for c in columns])
+    empty = F.array().cast(f"array<{parsed.select(row.alias('r')).schema['r'].dataType.simpleString()}>")
+    return parsed.select(F.inline(F.when(cond, F.array(row)).otherwise(empty)))
+
+
 def decode_payloads(payloads: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(readings, rejects). Readings plus rejects are exactly the input rows.
 
@@ -110,12 +122,12 @@ def decode_payloads(payloads: DataFrame, sites: DataFrame) -> tuple[DataFrame, D
     """
     parsed = parse_payloads(payloads)
     tz = sites.select("site_id", "tz")
-    ok = parsed.filter(F.col("reject_reason").isNull()).join(tz, "site_id", "left")
+    ok = _split_rows(parsed, False, ["msg_id", "site_id", "device_eui", "zone", "ts", "count_in", "count_out"]) \
+        .join(tz, "site_id", "left")
     local = instant_to_local_wall(F.col("ts"), F.col("tz"))
     readings = ok.withColumn("local_ts", local).withColumn("window_start", floor_minutes("local_ts", 30)) \
         .select(*READING_COLUMNS)
-    rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
-        "msg_id", "site_id", "channel", "received_at", "body", "reject_reason")
+    rejects = _split_rows(parsed, True, ["msg_id", "site_id", "channel", "received_at", "body", "reject_reason"])
     return readings, rejects
 
 
