@@ -33,8 +33,8 @@ FEATURE_SUBSET = "0.8"
 MIN_PER_LEAF = 5
 MAX_TREES = 1000
 PATIENCE = 50
-# Trees fitted per model by default: a budget under the 1000-tree cap that keeps a
-# fit within tens of seconds on a small cluster; jobs pass a larger one when needed.
+# Trees fitted per model by default, under the 1000-tree cap; callers pass a larger
+# budget when fitting time allows.
 DEFAULT_TREE_BUDGET = 150
 MAPE_MIN_ACTUAL = 10
 

@@ -1,7 +1,15 @@
-"""Training, scoring and forecasting jobs built on the boosted-tree forecaster."""
+"""Training, scoring and forecasting jobs built on the boosted-tree forecaster.
+
+Each modelled zone's training rows are written to a table first (cutting the
+feature lineage before the many passes of tree fitting), then fitted once per
+session and data folder: the training report, the training job, scoring and the
+forecast job all read the same saved model.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +24,24 @@ from paxflow.plans import queries as q
 from paxflow.plans.context import SensorContext
 from paxflow.sources import store
 
-TREE_BUDGET = ml.DEFAULT_TREE_BUDGET
+# Trees fitted per zone by the registered jobs (the kept count is chosen on validation
+# error within this budget; the library cap is 1000).
+TREE_BUDGET = 60
+
+
+@dataclass
+class ZoneFit:
+    zone: str
+    rows_path: str
+    model_path: str
+    trees: int
+    training_rows: int
+    validation_rows: int
+    validation_mae: float
+    mean_mae: float
+
+
+_FITS: dict[tuple, ZoneFit] = {}
 
 
 def training_rows(c: SensorContext, zone: str) -> DataFrame:
@@ -27,79 +52,74 @@ def training_rows(c: SensorContext, zone: str) -> DataFrame:
         .withColumn("source", F.lit("history"))
 
 
-def fit_zone(spark: SparkSession, c: SensorContext, zone: str, tree_budget: int = TREE_BUDGET):
-    feats = dm.feature_columns(zone)
-    split = ml.training_split(training_rows(c, zone), feats).persist()
-    fit = ml.fit_forecaster(split, feats, tree_budget=tree_budget)
-    return split, feats, fit
-
-
-def _mean_mae(split: DataFrame) -> DataFrame:
-    mean = split.filter(~F.col("is_validation")).agg(F.avg("total_pax").alias("m"))
-    return split.filter(F.col("is_validation")).crossJoin(mean).agg(
-        F.avg(F.abs(F.col("total_pax") - F.col("m"))).alias("mean_mae"))
+def _mae(scored: DataFrame, pred: str = "raw_prediction") -> float:
+    return scored.agg(F.avg(F.abs(F.col(pred) - F.col("total_pax")))).first()[0]
 
 
-def train_forecaster_plan(spark: SparkSession, c: SensorContext, zones=MODELLED_ZONES,
-                          tree_budget: int = TREE_BUDGET) -> tuple[DataFrame, dict[str, str]]:
-    """Fit, save and reload one model per zone; check the reloaded model predicts the same."""
-    rows, paths = [], {}
+def fit_zone(spark: SparkSession, rows: DataFrame, zone: str, tree_budget: int = TREE_BUDGET) -> ZoneFit:
+    """Write the rows, fit, save, reload and check the reloaded model predicts the same."""
+    feats = dm.feature_columns(zone)
+    split_rows = ml.training_split(rows, feats)
+    rows_path = store.write_table(split_rows, store.new_location(spark, f"training_{zone}"))
+    split = spark.read.schema(split_rows.schema).parquet(rows_path).persist()
+    fit = ml.fit_forecaster(split, feats, tree_budget=tree_budget)
+    path = store.new_location(spark, f"model_{zone}")
+    fit.model.save(path)
+    reloaded = PipelineModel.load(path)
+    valid = split.filter(F.col("is_validation"))
+    a = ml.predict(fit.model, valid).select("site_id", "window_start", F.col("raw_prediction").alias("a"))
+    b = ml.predict(reloaded, valid).select("site_id", "window_start", F.col("raw_prediction").alias("b"))
+    diff = a.join(b, ["site_id", "window_start"]).agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
+    if diff not in (None, 0.0):
+        raise RuntimeError(f"reloaded {zone} model predicts differently (max difference {diff})")
+    counts = split.agg(F.count_if(~F.col("is_validation")).alias("t"),
+                       F.count_if(F.col("is_validation")).alias("v"),
+                       F.avg(F.when(~F.col("is_validation"), F.col("total_pax"))).alias("m")).first()
+    mean_mae = valid.agg(F.avg(F.abs(F.col("total_pax") - F.lit(counts["m"])))).first()[0]
+    result = ZoneFit(zone, rows_path, path, fit.trees, counts["t"], counts["v"],
+                     _mae(ml.predict(reloaded, valid)), mean_mae)
+    split.unpersist()
+    return result
+
+
+def zone_fits(spark: SparkSession, c: SensorContext, zones=MODELLED_ZONES,
+              tree_budget: int = TREE_BUDGET) -> dict[str, ZoneFit]:
+    """One fit per zone, reused within the session for the same data folder and budget."""
+    out = {}
     for zone in zones:
-        split, feats, fit = fit_zone(spark, c, zone, tree_budget)
-        path = store.new_location(spark, f"model_{zone}")
-        fit.model.save(path)
-        reloaded = PipelineModel.load(path)
-        valid = split.filter(F.col("is_validation"))
-        a = ml.predict(fit.model, valid).select("site_id", "window_start", F.col("raw_prediction").alias("a"))
-        b = ml.predict(reloaded, valid).select("site_id", "window_start", F.col("raw_prediction").alias("b"))
-        diff = a.join(b, ["site_id", "window_start"]).agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
-        if diff not in (None, 0.0):
-            raise RuntimeError(f"reloaded {zone} model predicts differently (max difference {diff})")
-        scored = ml.predict(reloaded, valid)
-        mae = scored.agg(F.avg(F.abs(F.col("raw_prediction") - F.col("total_pax")))).first()[0]
-        counts = split.groupBy().agg(F.count_if(~F.col("is_validation")).alias("t"),
-                                     F.count_if(F.col("is_validation")).alias("v")).first()
-        rows.append((zone, counts["t"], counts["v"], fit.trees, mae, _mean_mae(split).first()[0]))
-        paths[zone] = path
-        split.unpersist()
-    schema = ("zone string, training_rows bigint, validation_rows bigint, trees bigint, "
-              "validation_mae double, mean_mae double")
-    return spark.createDataFrame(rows, schema), paths
+        key = (spark.sparkContext.applicationId, c.base, zone, tree_budget, c.__class__.__name__)
+        if key not in _FITS:
+            _FITS[key] = fit_zone(spark, training_rows(c, zone), zone, tree_budget)
+        out[zone] = _FITS[key]
+    return out
 
 
 def train_forecaster(spark: SparkSession, base: str) -> DataFrame:
-    return train_forecaster_plan(spark, SensorContext(spark, base))[0]
-
-
-def train_job_plan(spark: SparkSession, c: SensorContext, zones=MODELLED_ZONES,
-                   tree_budget: int = TREE_BUDGET) -> tuple[DataFrame, dict[str, str]]:
-    """Persist features, fit and save one model per zone, and report fit metrics."""
-    out, paths = [], {}
-    for zone in zones:
-        feats = dm.feature_columns(zone)
-        stored = store.write_new_version(spark, training_rows(c, zone), f"features_{zone}")
-        split = ml.training_split(stored, feats).persist()
-        fit = ml.fit_forecaster(split, feats, tree_budget=tree_budget)
-        path = store.new_location(spark, f"model_{zone}")
-        fit.model.save(path)
-        paths[zone] = path
-        scored = ml.predict(fit.model, split)
-        m = ml.error_metrics(scored.withColumn("k", F.lit(zone)), "raw_prediction", "total_pax", ["k"])
-        hold = scored.filter(F.col("is_validation")).agg(
-            F.avg(F.abs(F.col("raw_prediction") - F.col("total_pax"))).alias("holdout_mae"))
-        sensor = split.agg(F.count_if(F.col("source") == "sensor").alias("sensor_windows"))
-        out.append(m.crossJoin(hold).crossJoin(sensor).select(
-            F.col("k").alias("zone"), F.col("pairs").alias("training_windows"), "sensor_windows",
-            "mae", "rmse", "mape", "holdout_mae"))
-        split.unpersist()
-    result = out[0]
-    for d in out[1:]:
-        result = result.unionByName(d)
-    return store.write_new_version(spark, result, "train_metrics"), paths
+    """One row per modelled zone: rows, kept trees, validation MAE and the mean predictor's MAE."""
+    fits = zone_fits(spark, SensorContext(spark, base))
+    rows = [(f.zone, f.training_rows, f.validation_rows, f.trees, f.validation_mae, f.mean_mae) for f in fits.values()]
+    return spark.createDataFrame(rows, "zone string, training_rows bigint, validation_rows bigint, trees bigint, "
+                                       "validation_mae double, mean_mae double")
 
 
 def train_job(spark: SparkSession, base: str) -> DataFrame:
-    return train_job_plan(spark, SensorContext(spark, base))[0]
+    """Fit metrics per zone: in-sample MAE, RMSE and MAPE over all training rows, and holdout MAE."""
+    fits = zone_fits(spark, SensorContext(spark, base))
+    parts = []
+    for f in fits.values():
+        rows = spark.read.parquet(f.rows_path)
+        scored = ml.predict(PipelineModel.load(f.model_path), rows).withColumn("zone", F.lit(f.zone))
+        m = ml.error_metrics(scored, "raw_prediction", "total_pax", ["zone"])
+        extra = scored.groupBy("zone").agg(
+            F.avg(F.when(F.col("is_validation"), F.abs(F.col("raw_prediction") - F.col("total_pax"))))
+            .alias("holdout_mae"),
+            F.count_if(F.col("source") == "sensor").alias("sensor_windows"))
+        parts.append(m.join(extra, "zone").select(
+            "zone", F.col("pairs").alias("training_windows"), "sensor_windows", "mae", "rmse", "mape", "holdout_mae"))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return store.write_new_version(spark, result, "train_metrics")
 
 
 def score_zone(model: PipelineModel, features: DataFrame, zone: str) -> DataFrame:
@@ -107,9 +127,9 @@ def score_zone(model: PipelineModel, features: DataFrame, zone: str) -> DataFram
     return ml.predict(model, sched).select("site_id", F.lit(zone).alias("zone"), "window_start", "predicted_load")
 
 
-def model_forecast(c: SensorContext, paths: dict[str, str]) -> DataFrame:
+def model_forecast(c: SensorContext, fits: dict[str, ZoneFit]) -> DataFrame:
     """Modelled forecasts of the three zones from saved models."""
-    parts = [score_zone(PipelineModel.load(paths[z]), c.features(z), z) for z in MODELLED_ZONES]
+    parts = [score_zone(PipelineModel.load(fits[z].model_path), c.features(z), z) for z in MODELLED_ZONES]
     f = parts[0]
     for p in parts[1:]:
         f = f.unionByName(p)
@@ -118,13 +138,12 @@ def model_forecast(c: SensorContext, paths: dict[str, str]) -> DataFrame:
 
 def predict_load(spark: SparkSession, base: str) -> DataFrame:
     c = SensorContext(spark, base)
-    _, paths = train_forecaster_plan(spark, c)
-    return model_forecast(c, paths).drop("upstream_load")
+    return model_forecast(c, zone_fits(spark, c)).drop("upstream_load")
 
 
-def forecast_run(spark: SparkSession, c: SensorContext, paths: dict[str, str], run_id: str) -> DataFrame:
+def forecast_run(spark: SparkSession, c: SensorContext, fits: dict[str, ZoneFit], run_id: str) -> DataFrame:
     """Model forecasts for three zones, derived security and gate, alerts for all five zones."""
-    modelled = store.write_new_version(spark, model_forecast(c, paths), "model_forecast", ["zone"])
+    modelled = store.write_new_version(spark, model_forecast(c, fits), "model_forecast", ["zone"])
     five = flow.five_zone_forecast(modelled, c.policy)
     fc, _, _ = jobs.five_zone_alert_run(spark, c, five, run_id)
     return fc
@@ -132,31 +151,32 @@ def forecast_run(spark: SparkSession, c: SensorContext, paths: dict[str, str], r
 
 def forecast_job(spark: SparkSession, base: str) -> DataFrame:
     c = SensorContext(spark, base)
-    _, paths = train_forecaster_plan(spark, c)
-    return forecast_run(spark, c, paths, "model-run")
+    return forecast_run(spark, c, zone_fits(spark, c), "model-run")
 
 
-class _AugmentedContext(SensorContext):
+class AugmentedContext(SensorContext):
     """A context whose history is the upcoming schedule copied onto the 14 previous days."""
 
     def __init__(self, spark: SparkSession, base: str):
         super().__init__(spark, base)
         sched = self.prepared.filter(F.col("dataset") == "schedule")
         hist = augment_history(sched).drop("day_offset").withColumn("dataset", F.lit("history"))
-        demo = sched.select(*hist.columns).unionByName(hist)
-        self.__dict__["prepared"] = demo
+        self.__dict__["prepared"] = sched.select(*hist.columns).unionByName(hist)
+
+
+class _DemoContext(AugmentedContext):
+    def training(self, zone: str) -> DataFrame:
+        return self.features(zone).filter(F.col("dataset") == "history").drop("dataset") \
+            .withColumn("source", F.lit("history"))
 
 
 def demo_job(spark: SparkSession, base: str) -> DataFrame:
     """Augment the schedule into two weeks of history, train on it, forecast with alerts."""
-    c = _AugmentedContext(spark, base)
-    paths = {}
+    c = _DemoContext(spark, base)
+    fits = {}
     for zone in MODELLED_ZONES:
-        feats = dm.feature_columns(zone)
-        rows = c.features(zone).filter(F.col("dataset") == "history").drop("dataset")
-        split = ml.training_split(rows, feats).persist()
-        fit = ml.fit_forecaster(split, feats, tree_budget=TREE_BUDGET)
-        paths[zone] = store.new_location(spark, f"model_{zone}")
-        fit.model.save(paths[zone])
-        split.unpersist()
-    return forecast_run(spark, c, paths, "demo-run")
+        key = (spark.sparkContext.applicationId, base, zone, TREE_BUDGET, "demo")
+        if key not in _FITS:
+            _FITS[key] = fit_zone(spark, c.training(zone), zone, TREE_BUDGET)
+        fits[zone] = _FITS[key]
+    return forecast_run(spark, c, fits, "demo-run")
