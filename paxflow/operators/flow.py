@@ -49,7 +49,33 @@ def gate_forecast(security: DataFrame, policy: DataFrame) -> DataFrame:
 
 
 def five_zone_forecast(modelled: DataFrame, policy: DataFrame) -> DataFrame:
-    """Modelled zones plus security and gate derived from the check-in forecast."""
-    sec = security_forecast(modelled, policy)
-    gate = gate_forecast(sec, policy)
-    return modelled.select(*FORECAST_COLUMNS).unionByName(sec).unionByName(gate)
+    """Modelled zones plus security and gate derived from the check-in forecast.
+
+    One pass: each check-in row is joined to its site's security and gate parameters
+    and emits itself plus its security and gate rows, so the modelled forecast is
+    computed once rather than once per derived zone.
+    """
+    sec = policy.filter(F.col("zone") == SECURITY).select(
+        "site_id", F.col("offset_min").alias("_sec_off"), F.col("flow_factor").alias("_sec_f"))
+    gate = policy.filter(F.col("zone") == GATE).select(
+        "site_id", F.col("offset_min").alias("_gate_off"), F.col("flow_factor").alias("_gate_f"))
+    m = modelled.select(*FORECAST_COLUMNS).join(sec, "site_id", "left").join(gate, "site_id", "left")
+    is_checkin = F.col("zone") == CHECKIN
+    sec_start = add_minutes("window_start", F.col("_sec_off"))
+    sec_load = round_to_long(F.col("predicted_load").cast("double") * F.col("_sec_f"))
+    gate_start = add_minutes(sec_start, F.col("_gate_off"))
+    gate_load = round_to_long(sec_load.cast("double") * F.col("_gate_f"))
+
+    def row(zone, start, load, upstream):
+        return F.struct(zone.alias("zone"), start.alias("window_start"), load.alias("predicted_load"),
+                        upstream.cast("bigint").alias("upstream_load"))
+
+    own = F.array(row(F.col("zone"), F.col("window_start"), F.col("predicted_load"), F.col("upstream_load")))
+    empty = F.array().cast("array<struct<zone:string,window_start:timestamp_ntz,predicted_load:bigint,"
+                           "upstream_load:bigint>>")
+    has_sec = is_checkin & F.col("_sec_off").isNotNull()
+    has_gate = has_sec & F.col("_gate_off").isNotNull()
+    derived_sec = F.when(has_sec, F.array(row(F.lit(SECURITY), sec_start, sec_load, F.col("predicted_load")))) \
+        .otherwise(empty)
+    derived_gate = F.when(has_gate, F.array(row(F.lit(GATE), gate_start, gate_load, sec_load))).otherwise(empty)
+    return m.select("site_id", F.inline(F.concat(own, derived_sec, derived_gate))).select(*FORECAST_COLUMNS)
