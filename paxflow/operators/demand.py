@@ -42,54 +42,59 @@ FEATURES_15 = [
 CHECKIN_FEATURES = FEATURES_15[:3] + ["checkin_desks", "congestion_delay"] + FEATURES_15[3:]
 
 
-def _spread_columns(shape_offset: Column, sigma: Column, tail: Column, pax: Column,
-                    time_col: str) -> tuple[Column, Column]:
-    """Window starts (epoch seconds) and rounded shares of one flight, as arrays."""
-    w = float(HALF_HOUR_S)
-    mu = wall_seconds(time_col) + shape_offset * 60
-    lo = F.floor((mu - tail) / w) * int(w)
-    hi = F.floor((mu + tail) / w) * int(w)
-    starts = F.sequence(lo, hi, F.lit(int(w)).cast("bigint"))
-    weights = F.transform(
-        starts, lambda s: F.exp(F.lit(-0.5) * (((s + w / 2 - mu) / sigma) * ((s + w / 2 - mu) / sigma)))
-    )
-    total = F.aggregate(weights, F.lit(0.0), lambda acc, x: acc + x)
-    shares = F.transform(weights, lambda x: F.rint(pax * (x / total)))
-    return starts, shares
+def _max_windows(zones) -> int:
+    """Most windows any flight of these zones can touch: the tail span in windows, plus one."""
+    return max(int(math.floor(2 * SPREADS[z].tail_min / 30.0)) + 2 for z in zones)
 
 
 def spread_flights(flights: DataFrame, zones=MODELLED_ZONES, time_col: str = "scheduled_time") -> DataFrame:
     """Fragments: one row per flight, zone and window with its share of passengers.
 
-    Departures feed check-in and boarding, arrivals feed the arrivals hall. Shares
-    are rounded half to even; shares below 1 are dropped, so totals need not equal
-    the flight's passengers. ``time_col`` chooses scheduled or effective time.
+    Departures feed check-in and boarding, arrivals feed the arrivals hall. Window w
+    of a flight weighs exp(-((w + 15 min - mu) / sigma)^2 / 2) over the flight's windows
+    floor30(mu - tail) .. floor30(mu + tail); shares are pax x weight / total weight,
+    rounded half to even, and shares below 1 are dropped (totals need not equal the
+    flight's passengers). ``time_col`` chooses scheduled or effective time.
+
+    Written as scalar expressions over a fixed number of candidate windows, so the
+    whole spread runs in generated code: the normaliser is an explicit sum from the
+    first window on, and the windows come from one ``explode`` of window indices.
     """
     dep_zones = [z for z in zones if not SPREADS[z].arrivals]
     arr_zones = [z for z in zones if SPREADS[z].arrivals]
 
     def shape(z):
-        s = SPREADS[z]
-        return F.struct(F.lit(z).alias("zone"), F.lit(s.offset_min).alias("offset_min"),
-                        F.lit(s.sigma_min * 60.0).alias("sigma_s"), F.lit(s.tail_min * 60.0).alias("tail_s"))
+        sh = SPREADS[z]
+        return F.struct(F.lit(z).alias("zone"), F.lit(sh.offset_min).alias("offset_min"),
+                        F.lit(sh.sigma_min * 60.0).alias("sigma_s"), F.lit(sh.tail_min * 60.0).alias("tail_s"))
 
     empty = F.array().cast("array<struct<zone:string,offset_min:int,sigma_s:double,tail_s:double>>")
     shapes = F.when(is_arrival(), F.array(*[shape(z) for z in arr_zones]) if arr_zones else empty) \
         .otherwise(F.array(*[shape(z) for z in dep_zones]) if dep_zones else empty)
+    w = float(HALF_HOUR_S)
     z = flights.withColumn("_shape", F.explode(shapes))
-    starts, shares = _spread_columns(F.col("_shape.offset_min"), F.col("_shape.sigma_s"),
-                                     F.col("_shape.tail_s"), F.col("pax_count").cast("double"), time_col)
-    frag = (
-        z.withColumn("_frag", F.explode(F.arrays_zip(starts.alias("s"), shares.alias("share"))))
-        .filter(F.col("_frag.share") >= 1)
-        .select(
-            "site_id", "dataset", F.col("_shape.zone").alias("zone"), "flight_id", "scheduled_time",
-            wall_from_seconds(F.col("_frag.s")).alias("window_start"),
-            F.col("_frag.share").cast("bigint").alias("share"),
-            "delay_min", "checkin_desks",
-        )
+    z = z.withColumn("_mu", wall_seconds(time_col) + F.col("_shape.offset_min") * 60)
+    z = z.withColumn("_lo", F.floor((F.col("_mu") - F.col("_shape.tail_s")) / w) * int(w)) \
+        .withColumn("_hi", F.floor((F.col("_mu") + F.col("_shape.tail_s")) / w) * int(w))
+
+    def weight(start):
+        d = (start + w / 2 - F.col("_mu")) / F.col("_shape.sigma_s")
+        return F.exp(F.lit(-0.5) * (d * d))
+
+    k_max = _max_windows(zones)
+    total = F.lit(0.0)
+    for k in range(k_max):
+        start = F.col("_lo") + k * int(w)
+        total = total + F.when(start <= F.col("_hi"), weight(start)).otherwise(F.lit(0.0))
+    z = z.withColumn("_total", total)
+    z = z.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(k_max - 1))))
+    z = z.withColumn("_w", F.col("_lo") + F.col("_k") * int(w)).filter(F.col("_w") <= F.col("_hi"))
+    share = F.rint(F.col("pax_count").cast("double") * (weight(F.col("_w")) / F.col("_total")))
+    return z.withColumn("share", share).filter(F.col("share") >= 1).select(
+        "site_id", "dataset", F.col("_shape.zone").alias("zone"), "flight_id", "scheduled_time",
+        wall_from_seconds(F.col("_w")).alias("window_start"), F.col("share").cast("bigint").alias("share"),
+        "delay_min", "checkin_desks",
     )
-    return frag
 
 
 def spread_zone(flights: DataFrame, zone: str) -> DataFrame:
