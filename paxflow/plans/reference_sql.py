@@ -441,3 +441,213 @@ ORACLE_SQL = {
     "reconcile_summary": RECONCILE_SUMMARY_SQL,
     "calibrate_flow": CALIBRATE_FLOW_SQL,
 }
+
+# --- features, labels and thresholds -------------------------------------------------
+
+FEATURES_CTE = DEMAND_CTE + """,
+ck AS (SELECT *, greatest(total_pax - 50 * checkin_desks, 0)::DOUBLE AS excess FROM demand WHERE zone = 'checkin'),
+cong AS (
+  SELECT *, list_reduce(list_prepend(0.0::DOUBLE, coalesce(list(excess) OVER (
+              PARTITION BY site_id, dataset ORDER BY window_start ROWS BETWEEN 64 PRECEDING AND 1 PRECEDING), [])),
+              lambda acc, x: 0.5 * acc + 0.5 * x) AS ema
+  FROM ck),
+cong2 AS (SELECT site_id, dataset, window_start, least(60.0, round_even(0.3 * ema * 10, 0) / 10) AS congestion_delay
+          FROM cong),
+lagged AS (
+  SELECT d.*, c.congestion_delay,
+         lag(total_pax, 1, 0) OVER w::DOUBLE AS pax_lag1, lag(total_pax, 2, 0) OVER w::DOUBLE AS pax_lag2,
+         coalesce(avg(total_pax) OVER (PARTITION BY d.site_id, d.dataset, d.zone ORDER BY d.window_start
+                                       ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), 0)::DOUBLE AS pax_roll3,
+         hour(d.window_start)::BIGINT AS hour, minute(d.window_start)::BIGINT AS minute,
+         (isodow(d.window_start) - 1)::BIGINT AS day_of_week
+  FROM demand d LEFT JOIN cong2 c ON d.zone = 'checkin' AND c.site_id = d.site_id AND c.dataset = d.dataset
+                                 AND c.window_start = d.window_start
+  WINDOW w AS (PARTITION BY d.site_id, d.dataset, d.zone ORDER BY d.window_start)),
+features AS (
+  SELECT site_id, dataset, zone, window_start, total_pax, num_flights,
+         CASE WHEN zone = 'checkin' AND avg_delay = 0 THEN congestion_delay ELSE avg_delay END AS avg_delay,
+         CASE WHEN zone = 'checkin' AND avg_delay = 0 THEN least(90.0, 1.5 * congestion_delay)
+              ELSE max_delay END AS max_delay,
+         checkin_desks, congestion_delay, hour, minute, day_of_week,
+         CASE WHEN hour IN (6, 7, 8, 17, 18, 19) THEN 1 ELSE 0 END::BIGINT AS is_peak_hour,
+         hour + minute / 60.0 AS time_of_day,
+         sin(2 * pi() * hour / 24.0) AS hour_sin, cos(2 * pi() * hour / 24.0) AS hour_cos,
+         sin(2 * pi() * day_of_week / 7.0) AS dow_sin, cos(2 * pi() * day_of_week / 7.0) AS dow_cos,
+         pax_lag1, pax_lag2, pax_roll3
+  FROM lagged)"""
+
+CHECKIN_FEATURE_COLUMNS = ("num_flights, avg_delay, max_delay, checkin_desks, congestion_delay, hour, minute, "
+                           "day_of_week, is_peak_hour, time_of_day, hour_sin, hour_cos, dow_sin, dow_cos, "
+                           "pax_lag1, pax_lag2, pax_roll3")
+
+
+def _calendar_sql(col: str) -> str:
+    return (f"hour({col})::BIGINT AS hour, minute({col})::BIGINT AS minute, "
+            f"(isodow({col}) - 1)::BIGINT AS day_of_week, "
+            f"CASE WHEN hour({col}) IN (6, 7, 8, 17, 18, 19) THEN 1 ELSE 0 END::BIGINT AS is_peak_hour, "
+            f"hour({col}) + minute({col}) / 60.0 AS time_of_day, "
+            f"sin(2 * pi() * hour({col}) / 24.0) AS hour_sin, cos(2 * pi() * hour({col}) / 24.0) AS hour_cos, "
+            f"sin(2 * pi() * (isodow({col}) - 1) / 7.0) AS dow_sin, "
+            f"cos(2 * pi() * (isodow({col}) - 1) / 7.0) AS dow_cos")
+
+
+LABELS_CTE = FEATURES_CTE + "," + READINGS_CTE + """,
+merged AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT site_id, window_start, dataset AS source, total_pax, """ + CHECKIN_FEATURE_COLUMNS + """,
+           row_number() OVER (PARTITION BY site_id, window_start ORDER BY dataset = 'schedule' DESC) AS rn
+    FROM features WHERE zone = 'checkin') WHERE rn = 1),
+sensor_totals AS (
+  SELECT site_id, window_start, sum(count_in)::BIGINT AS total_in FROM readings
+  WHERE zone = 'checkin' AND ts BETWEEN TIMESTAMPTZ '2025-11-03 00:00:00+00' - INTERVAL 504 HOUR
+                                    AND TIMESTAMPTZ '2025-11-03 00:00:00+00'
+  GROUP BY ALL),
+labels AS (
+  SELECT t.site_id, t.window_start, 'sensor' AS source, t.total_in AS total_pax,
+         coalesce(m.num_flights, 0)::BIGINT AS num_flights,
+         CASE WHEN m.site_id IS NULL THEN 0.0 ELSE m.avg_delay END AS avg_delay,
+         CASE WHEN m.site_id IS NULL THEN 0.0 ELSE m.max_delay END AS max_delay,
+         CASE WHEN m.site_id IS NULL THEN 3 ELSE m.checkin_desks END::BIGINT AS checkin_desks,
+         CASE WHEN m.site_id IS NULL THEN 0.0 ELSE m.congestion_delay END AS congestion_delay,
+         """ + _calendar_sql("t.window_start") + """,
+         CASE WHEN m.site_id IS NULL THEN 0.0 ELSE m.pax_lag1 END AS pax_lag1,
+         CASE WHEN m.site_id IS NULL THEN 0.0 ELSE m.pax_lag2 END AS pax_lag2,
+         CASE WHEN m.site_id IS NULL THEN 0.0 ELSE m.pax_roll3 END AS pax_roll3
+  FROM sensor_totals t LEFT JOIN merged m USING (site_id, window_start)),
+training AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id, window_start ORDER BY source = 'sensor' DESC) AS rn FROM (
+      SELECT site_id, window_start, 'history' AS source, total_pax, """ + CHECKIN_FEATURE_COLUMNS + """
+      FROM features WHERE zone = 'checkin' AND dataset = 'history'
+      UNION ALL SELECT * FROM labels)) WHERE rn = 1)"""
+
+CHECKIN_FEATURES_SQL = "WITH " + FEATURES_CTE + """
+SELECT site_id, dataset, window_start, total_pax, """ + CHECKIN_FEATURE_COLUMNS + """
+FROM features WHERE zone = 'checkin'"""
+
+ZONE_FEATURE_COLUMNS = ("num_flights, avg_delay, max_delay, hour, minute, day_of_week, is_peak_hour, time_of_day, "
+                        "hour_sin, hour_cos, dow_sin, dow_cos, pax_lag1, pax_lag2, pax_roll3")
+
+ARRIVALS_FEATURES_SQL = "WITH " + FEATURES_CTE + """
+SELECT site_id, dataset, window_start, total_pax, """ + ZONE_FEATURE_COLUMNS + " FROM features WHERE zone = 'arrivals'"
+
+BOARDING_FEATURES_SQL = "WITH " + FEATURES_CTE + """
+SELECT site_id, dataset, window_start, total_pax, """ + ZONE_FEATURE_COLUMNS + """
+FROM features WHERE zone = 'departures_gate'"""
+
+MERGE_FEATURE_SOURCES_SQL = "WITH " + LABELS_CTE + " SELECT * FROM merged"
+
+SENSOR_LABELS_SQL = "WITH " + LABELS_CTE + " SELECT * FROM labels"
+
+TRAINING_SET_SQL = "WITH " + LABELS_CTE + " SELECT * FROM training"
+
+EFFECTIVE_LOAD_CTE = FEATURES_CTE + """,
+effective AS (
+  SELECT site_id, window_start, total_pax, avg_delay, total_pax * (1 + 0.4 * (avg_delay / 30)) AS effective_load
+  FROM features WHERE zone = 'checkin' AND dataset = 'history' AND total_pax >= 10),
+profile AS (
+  SELECT site_id, count(*)::BIGINT AS windows, min(total_pax)::BIGINT AS min_pax,
+         quantile_cont(effective_load, 0.25) AS p25, quantile_cont(effective_load, 0.5) AS p50,
+         quantile_cont(effective_load, 0.75) AS p75, quantile_cont(effective_load, 0.9) AS p90,
+         max(effective_load) AS max_load, avg(avg_delay) AS mean_delay_raw,
+         avg(CASE WHEN avg_delay > 0 THEN 1.0 ELSE 0.0 END) AS share_delayed
+  FROM effective GROUP BY site_id),
+profile_out AS (
+  SELECT site_id, windows, CASE WHEN windows >= 10 THEN 'ok' ELSE 'insufficient_data' END AS status,
+         CASE WHEN windows >= 10 THEN min_pax END AS min_pax,
+         CASE WHEN windows >= 10 THEN p25 END AS p25, CASE WHEN windows >= 10 THEN p50 END AS p50,
+         CASE WHEN windows >= 10 THEN p75 END AS p75, CASE WHEN windows >= 10 THEN p90 END AS p90,
+         CASE WHEN windows >= 10 THEN max_load END AS max_load,
+         CASE WHEN windows >= 10 THEN round_even(mean_delay_raw * 10, 0) / 10 END AS mean_delay,
+         CASE WHEN windows >= 10 THEN round_even(100 * share_delayed * 10, 0) / 10 END AS pct_delayed,
+         CASE WHEN windows >= 10 THEN mean_delay_raw > 0 END AS any_delay
+  FROM profile),
+rec AS (
+  SELECT site_id, status, p25, p75,
+         greatest(10, 25 * round_even(p50 / 25, 0)) AS t1,
+         greatest(10, 25 * round_even(p75 / 25, 0)) AS r75, greatest(10, 25 * round_even(p90 / 25, 0)) AS r90,
+         greatest(1, floor(greatest(10, 25 * round_even(p25 / 25, 0)) / 150)) AS baseline,
+         greatest(50.0, p75 / 2) AS capacity
+  FROM profile_out),
+rec2 AS (SELECT *, greatest(r75, t1 + 25) AS t2 FROM rec),
+rec3 AS (SELECT *, greatest(r90, t2 + 25) AS t3, greatest(1, ceil(t1 / capacity)) AS d1 FROM rec2),
+rec4 AS (SELECT *, greatest(greatest(1, ceil(t2 / capacity)), d1 + 1) AS d2 FROM rec3),
+rec5 AS (SELECT *, greatest(greatest(1, ceil(t3 / capacity)), d2 + 1) AS d3 FROM rec4)"""
+
+EFFECTIVE_LOAD_SQL = "WITH " + EFFECTIVE_LOAD_CTE + " SELECT * FROM effective"
+
+LOAD_PROFILE_SQL = "WITH " + EFFECTIVE_LOAD_CTE + " SELECT * FROM profile_out"
+
+RECOMMEND_THRESHOLDS_SQL = "WITH " + EFFECTIVE_LOAD_CTE + """
+SELECT site_id, status,
+       CASE WHEN status = 'ok' THEN baseline END::BIGINT AS baseline,
+       CASE WHEN status = 'ok' THEN t1 END::BIGINT AS t1, CASE WHEN status = 'ok' THEN t2 END::BIGINT AS t2,
+       CASE WHEN status = 'ok' THEN t3 END::BIGINT AS t3, CASE WHEN status = 'ok' THEN d1 END::BIGINT AS d1,
+       CASE WHEN status = 'ok' THEN d2 END::BIGINT AS d2, CASE WHEN status = 'ok' THEN d3 END::BIGINT AS d3,
+       CASE WHEN status = 'ok' THEN capacity END::DOUBLE AS capacity
+FROM rec5"""
+
+# --- sensors, matching and streams ----------------------------------------------------------
+
+MATCH_READINGS_SQL = "WITH " + FORECAST_CTE + "," + READINGS_CTE + """,
+fw AS (SELECT *, time_bucket(INTERVAL 30 MINUTE, window_start + INTERVAL 1799 SECOND) AS bucket_start
+       FROM forecast WHERE zone IN ('checkin', 'security', 'gate'))
+SELECT f.site_id, f.zone, f.window_start, f.bucket_start, r.msg_id, r.count_in
+FROM fw f JOIN readings r ON r.site_id = f.site_id AND r.zone = f.zone AND r.window_start = f.bucket_start"""
+
+FORECAST_METRICS_SQL = "WITH " + LABELS_CTE + """,
+pairs AS (SELECT d.site_id, d.total_pax::DOUBLE AS p, t.total_in::DOUBLE AS a
+          FROM demand d JOIN sensor_totals t USING (site_id, window_start)
+          WHERE d.dataset = 'schedule' AND d.zone = 'checkin')
+SELECT site_id, count(*)::BIGINT AS pairs, round_even(avg(abs(p - a)) * 100, 0) / 100 AS mae,
+       round_even(sqrt(avg((p - a) * (p - a))) * 100, 0) / 100 AS rmse,
+       round_even(100 * avg(CASE WHEN a >= 10 THEN abs(p - a) / a END) * 100, 0) / 100 AS mape
+FROM pairs GROUP BY site_id"""
+
+UPCOMING_BOARD_SQL = "WITH " + FORECAST_CTE + """,
+slots AS (SELECT s.site_id, k::BIGINT AS slot, TIMESTAMP '2025-10-27 06:00:00' + to_minutes(30 * (k - 1)) AS slot_start
+          FROM (SELECT DISTINCT site_id FROM sites) s, range(1, 7) r(k)),
+agg AS (SELECT site_id, time_bucket(INTERVAL 30 MINUTE, window_start) AS slot_start, zone,
+               sum(predicted_load) AS load FROM required GROUP BY ALL)
+SELECT s.site_id, s.slot, s.slot_start,
+       coalesce(sum(a.load) FILTER (WHERE a.zone = 'checkin'), 0)::BIGINT AS checkin,
+       coalesce(sum(a.load) FILTER (WHERE a.zone = 'security'), 0)::BIGINT AS security,
+       coalesce(sum(a.load) FILTER (WHERE a.zone = 'gate'), 0)::BIGINT AS gate,
+       coalesce(sum(a.load) FILTER (WHERE a.zone = 'arrivals'), 0)::BIGINT AS arrivals,
+       coalesce(sum(a.load) FILTER (WHERE a.zone = 'departures_gate'), 0)::BIGINT AS departures_gate
+FROM slots s LEFT JOIN agg a USING (site_id, slot_start) GROUP BY s.site_id, s.slot, s.slot_start"""
+
+STREAM_INGEST_SQL = "WITH " + READINGS_CTE + """
+SELECT msg_id, site_id, device_eui, zone, ts, window_start, count_in, count_out FROM readings"""
+
+APPEND_READINGS_SQL = "WITH " + READINGS_CTE + """
+SELECT msg_id, site_id, device_eui, zone, ts, window_start, count_in, count_out, local_ts::DATE AS reading_date
+FROM readings"""
+
+STREAM_WINDOW_TOTALS_SQL = "WITH " + READINGS_CTE + """
+SELECT site_id, zone, window_start, sum(count_in)::BIGINT AS total_in, sum(count_out)::BIGINT AS total_out,
+       count(*)::BIGINT AS readings
+FROM readings GROUP BY ALL"""
+
+STREAM_RECONCILE_SQL = RECONCILE_FORECAST_SQL.replace(
+    "FROM reconciled", "FROM reconciled WHERE status <> 'no_sensor_data'")
+
+ORACLE_SQL.update({
+    "checkin_features": CHECKIN_FEATURES_SQL,
+    "arrivals_features": ARRIVALS_FEATURES_SQL,
+    "boarding_features": BOARDING_FEATURES_SQL,
+    "merge_feature_sources": MERGE_FEATURE_SOURCES_SQL,
+    "sensor_labels": SENSOR_LABELS_SQL,
+    "training_set": TRAINING_SET_SQL,
+    "effective_load": EFFECTIVE_LOAD_SQL,
+    "load_profile": LOAD_PROFILE_SQL,
+    "recommend_thresholds": RECOMMEND_THRESHOLDS_SQL,
+    "match_readings": MATCH_READINGS_SQL,
+    "forecast_metrics": FORECAST_METRICS_SQL,
+    "upcoming_board": UPCOMING_BOARD_SQL,
+    "stream_ingest": STREAM_INGEST_SQL,
+    "append_readings": APPEND_READINGS_SQL,
+    "stream_window_totals": STREAM_WINDOW_TOTALS_SQL,
+    "stream_reconcile": STREAM_RECONCILE_SQL,
+    "sensor_feedback_job": RECONCILE_FORECAST_SQL,
+})
