@@ -67,6 +67,7 @@ def upload_training(spark: SparkSession, uploads: DataFrame, stored_history: Dat
     Returns the history after the merge. Running it again on the same uploads appends nothing.
     """
     cleaned, ok, rejected, errors = clean_uploads(uploads, as_of)
+    cleaned = store.write_new_version(spark, cleaned, "cleaned_uploads")
     store.write_new_version(spark, rejected, "upload_rejects")
     store.write_new_version(spark, errors, "upload_errors")
     store.write_new_version(spark, ingest_manifest(cleaned, ok), "ingest_manifest")
