@@ -651,3 +651,64 @@ ORACLE_SQL.update({
     "stream_reconcile": STREAM_RECONCILE_SQL,
     "sensor_feedback_job": RECONCILE_FORECAST_SQL,
 })
+
+# --- policy writes, snapshots and briefings ---------------------------------------------
+
+THRESHOLD_AUTODETECT_SQL = "WITH " + EFFECTIVE_LOAD_CTE + "," + POLICY_CTE + """,
+new AS (SELECT site_id, baseline::BIGINT AS b,
+               [{'threshold': t1::BIGINT, 'units': d1::BIGINT, 'level': 1::BIGINT},
+                {'threshold': t2::BIGINT, 'units': d2::BIGINT, 'level': 2::BIGINT},
+                {'threshold': t3::BIGINT, 'units': d3::BIGINT, 'level': 3::BIGINT}] AS t
+        FROM rec5 WHERE status = 'ok')
+SELECT p.site_id, coalesce(n.b, p.baseline) AS baseline, coalesce(n.t, p.tiers) AS tiers,
+       coalesce(n.b IS NOT NULL AND (n.b <> p.baseline OR
+                list_sort(n.t, 'ASC') <> list_sort(p.tiers, 'ASC')), false) AS changed
+FROM policy p LEFT JOIN new n USING (site_id) WHERE p.zone = 'checkin'"""
+
+REPLACE_SNAPSHOT_SQL = "WITH " + PREPARED_FLIGHTS_CTE + """
+SELECT site_id, dataset AS kind, flight_id, scheduled_time, pax_count, delay_min, checkin_desks FROM prepared"""
+
+OPERATIONS_SUMMARY_SQL = "WITH " + ALERTS_CTE + """,
+ck AS (SELECT site_id, window_start, total_pax AS predicted_load FROM demand
+       WHERE dataset = 'schedule' AND zone = 'checkin'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY predicted_load DESC, window_start) AS rk
+           FROM ck),
+top AS (SELECT site_id, list({'window_start': window_start, 'predicted_load': predicted_load} ORDER BY rk) AS busiest
+        FROM ranked WHERE rk <= 3 GROUP BY site_id),
+risk AS (SELECT site_id, count(*) AS n FROM ck WHERE predicted_load >= 500 GROUP BY site_id),
+al AS (SELECT site_id, count(*) AS n, sum(units_to_open) AS target, sum(units_to_add) AS added
+       FROM alerts WHERE zone = 'checkin' GROUP BY site_id)
+SELECT s.site_id, t.busiest, coalesce(r.n, 0)::BIGINT AS risk_windows, coalesce(a.n, 0)::BIGINT AS alerts,
+       coalesce(a.target, 0)::BIGINT AS target_units, coalesce(a.added, 0)::BIGINT AS added_units,
+       'Busiest check-in windows: ' ||
+       array_to_string(list_transform(t.busiest, lambda b: strftime(b.window_start, '%H:%M') || ' (' ||
+                                                            b.predicted_load || ')'), ', ') ||
+       '. ' || coalesce(r.n, 0) || ' window(s) at or above 500 passengers. ' || coalesce(a.n, 0) ||
+       ' check-in alert(s), target desks ' || coalesce(a.target, 0) || ', additional desks ' ||
+       coalesce(a.added, 0) || '.' AS summary
+FROM (SELECT DISTINCT site_id FROM ck) s LEFT JOIN top t USING (site_id) LEFT JOIN risk r USING (site_id)
+     LEFT JOIN al a USING (site_id)"""
+
+NOTIFICATION_OUTBOX_SQL = "WITH " + POLICY_CTE + "," + FOLD_CTE + """,
+open_alerts AS (SELECT alert_id, site_id, coalesce(zone, 'checkin') AS zone, predicted_load, window_start,
+                       units_to_open
+                FROM current_alerts WHERE status = 'OPEN' AND suffix(type, '_open')),
+lv AS (SELECT o.*, coalesce(list_sort(list_filter(p.tiers, lambda t: t.threshold <= o.predicted_load),
+                                      'DESC')[1].level, 0)::BIGINT AS level
+       FROM open_alerts o LEFT JOIN policy p USING (site_id, zone))
+SELECT l.alert_id, r.employee_id, r.device_token, l.level,
+       CASE l.level WHEN 1 THEN 'moderate' WHEN 2 THEN 'high' ELSE 'critical' END AS severity,
+       'Staffing alert (' || CASE l.level WHEN 1 THEN 'moderate' WHEN 2 THEN 'high' ELSE 'critical' END ||
+         '): ' || l.zone AS title,
+       l.zone || ' at ' || strftime(l.window_start, '%H:%M') || ': load ' || l.predicted_load || ' needs ' ||
+         l.units_to_open || ' ' || CASE l.zone WHEN 'checkin' THEN 'desks' WHEN 'security' THEN 'lanes'
+                                    WHEN 'arrivals' THEN 'staff' ELSE 'agents' END AS body
+FROM lv l JOIN recipients r ON r.site_id = l.site_id
+WHERE r.active AND r.device_token IS NOT NULL AND r.device_token <> ''"""
+
+ORACLE_SQL.update({
+    "threshold_autodetect_job": THRESHOLD_AUTODETECT_SQL,
+    "replace_snapshot": REPLACE_SNAPSHOT_SQL,
+    "operations_summary": OPERATIONS_SUMMARY_SQL,
+    "notification_outbox": NOTIFICATION_OUTBOX_SQL,
+})
