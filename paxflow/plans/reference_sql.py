@@ -712,3 +712,39 @@ ORACLE_SQL.update({
     "operations_summary": OPERATIONS_SUMMARY_SQL,
     "notification_outbox": NOTIFICATION_OUTBOX_SQL,
 })
+
+# --- uploaded files ------------------------------------------------------------------------
+
+SCAN_SCHEDULES_SQL = r"""
+WITH acc AS (
+  SELECT file_name, uploaded_at, site_id, line_no,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS text
+  FROM schedule_uploads WHERE suffix(file_name, '.csv')),
+hdr AS (
+  SELECT file_name, uploaded_at, text AS header,
+         length(text) - length(replace(text, ',', '')) AS n1, length(text) - length(replace(text, ';', '')) AS n2,
+         length(text) - length(replace(text, chr(9), '')) AS n3, length(text) - length(replace(text, '|', '')) AS n4
+  FROM acc WHERE line_no = 0),
+delim AS (
+  SELECT file_name, uploaded_at, header,
+         CASE WHEN n1 >= n2 AND n1 >= n3 AND n1 >= n4 THEN ',' WHEN n2 >= n3 AND n2 >= n4 THEN ';'
+              WHEN n3 >= n4 THEN chr(9) ELSE '|' END AS delimiter
+  FROM hdr),
+names AS (
+  SELECT file_name, uploaded_at, delimiter,
+         list_transform(string_split(header, delimiter),
+                        lambda x: lower(regexp_replace(x, '^\s+|\s+$', '', 'g'))) AS names
+  FROM delim),
+lines AS (
+  SELECT a.file_name, a.uploaded_at, a.site_id, a.line_no, n.delimiter, n.names,
+         string_split(a.text, n.delimiter) AS fields
+  FROM acc a JOIN names n USING (file_name, uploaded_at)
+  WHERE a.line_no > 0 AND regexp_replace(a.text, '^\s+|\s+$', '', 'g') <> ''),
+cells AS (
+  SELECT file_name, uploaded_at, site_id, line_no, delimiter, fields,
+         unnest(range(len(names))) AS i, unnest(names) AS col_name
+  FROM lines)
+SELECT file_name, uploaded_at, site_id, line_no, i::BIGINT AS col_pos, col_name, fields[i + 1] AS value, delimiter
+FROM cells"""
+
+ORACLE_SQL["scan_schedules"] = SCAN_SCHEDULES_SQL
