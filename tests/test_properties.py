@@ -86,3 +86,12 @@ def test_scan_prunes_columns(spark, data_dir):
     assert "ReadSchema: struct<msg_id:bigint,site_id:bigint,received_at:timestamp,body:string>" in plan
     plan = _physical(queries.window_demand(spark, _base(data_dir)))
     assert "upload" not in plan and "source_file" in plan
+
+
+def test_dataset_filter_reaches_the_flights_scan(spark, data_dir):
+    plan = _physical(queries.checkin_alerts(spark, _base(data_dir)))
+    scan = next(line for line in plan.split("\n") if "flights.parquet" in line)
+    assert "EqualTo(dataset,schedule)" in scan
+    plan = _physical(queries.effective_load(spark, _base(data_dir)))
+    scan = next(line for line in plan.split("\n") if "flights.parquet" in line)
+    assert "EqualTo(dataset,history)" in scan
