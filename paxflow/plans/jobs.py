@@ -263,3 +263,19 @@ def threshold_autodetect_job(spark: SparkSession, base: str) -> DataFrame:
     policy = others.unionByName(updated.drop("changed"))
     store.write_new_version(spark, policy, "zone_policy")
     return checkin
+
+
+# --- decoding and scanning with their side tables ---------------------------------------
+
+def decode_sensor_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded readings; messages that cannot be decoded are written to a quarantine table."""
+    c = SensorContext(spark, base)
+    store.write_new_version(spark, c.rejects, "quarantine")
+    return c.readings
+
+
+def scan_schedules(spark: SparkSession, base: str) -> DataFrame:
+    """Fields of accepted uploads; names of rejected uploads are written to a table."""
+    uploads = Context(spark, base).t.schedule_uploads
+    store.write_new_version(spark, up.rejected_uploads(uploads), "upload_rejects")
+    return up.scan_schedules(uploads)
