@@ -402,7 +402,7 @@ SELECT p.site_id, p.zone, coalesce(a.matches, 0)::BIGINT AS matches,
          AS status
 FROM policy p LEFT JOIN agg a USING (site_id, zone) WHERE p.zone IN ('security', 'gate')"""
 
-ORACLE_SQL = {
+SQL_BY_QUERY = {
     "coerce_measures": COERCE_MEASURES_SQL,
     "dedup_flights": DEDUP_FLIGHTS_SQL,
     "dataset_profile": DATASET_PROFILE_SQL,
@@ -632,7 +632,7 @@ FROM readings GROUP BY ALL"""
 STREAM_RECONCILE_SQL = RECONCILE_FORECAST_SQL.replace(
     "FROM reconciled", "FROM reconciled WHERE status <> 'no_sensor_data'")
 
-ORACLE_SQL.update({
+SQL_BY_QUERY.update({
     "checkin_features": CHECKIN_FEATURES_SQL,
     "arrivals_features": ARRIVALS_FEATURES_SQL,
     "boarding_features": BOARDING_FEATURES_SQL,
@@ -706,7 +706,7 @@ SELECT l.alert_id, r.employee_id, r.device_token, l.level,
 FROM lv l JOIN recipients r ON r.site_id = l.site_id
 WHERE r.active AND r.device_token IS NOT NULL AND r.device_token <> ''"""
 
-ORACLE_SQL.update({
+SQL_BY_QUERY.update({
     "threshold_autodetect_job": THRESHOLD_AUTODETECT_SQL,
     "replace_snapshot": REPLACE_SNAPSHOT_SQL,
     "operations_summary": OPERATIONS_SUMMARY_SQL,
@@ -747,4 +747,4 @@ cells AS (
 SELECT file_name, uploaded_at, site_id, line_no, i::BIGINT AS col_pos, col_name, fields[i + 1] AS value, delimiter
 FROM cells"""
 
-ORACLE_SQL["scan_schedules"] = SCAN_SCHEDULES_SQL
+SQL_BY_QUERY["scan_schedules"] = SCAN_SCHEDULES_SQL
