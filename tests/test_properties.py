@@ -95,3 +95,23 @@ def test_dataset_filter_reaches_the_flights_scan(spark, data_dir):
     plan = _physical(queries.effective_load(spark, _base(data_dir)))
     scan = next(line for line in plan.split("\n") if "flights.parquet" in line)
     assert "EqualTo(dataset,history)" in scan
+
+
+def test_spread_conserves_passengers_within_rounding(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from tests.builders import flights as build
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        t = datetime(2026, 4, 10) + timedelta(minutes=5 * rng.randrange(0, 288))
+        fid = f"R{i}" + ("_ARR" if i % 3 == 0 else "")
+        rows.append((fid, t.strftime("%Y-%m-%d %H:%M"), rng.randrange(0, 600), 0, 2))
+    frag = dm.spread_flights(fl.prepared_flights(build(spark, rows)))
+    totals = frag.groupBy("flight_id", "zone").agg(F.sum("share").alias("s"), F.count("*").alias("n")).collect()
+    pax = {r[0]: r[2] for r in rows}
+    windows = {"checkin": 6, "arrivals": 3, "departures_gate": 3}
+    assert totals
+    for r in totals:
+        assert abs(r.s - pax[r.flight_id]) <= 0.5 * windows[r.zone], r
