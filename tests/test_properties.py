@@ -115,3 +115,13 @@ def test_spread_conserves_passengers_within_rounding(spark):
     assert totals
     for r in totals:
         assert abs(r.s - pax[r.flight_id]) <= 0.5 * windows[r.zone], r
+
+
+def test_alert_changes_sum_to_last_requirement(spark, data_dir):
+    c = Context(spark, _base(data_dir))
+    alerts = queries.five_zone_alerts_preview(spark, _base(data_dir))
+    change = alerts.groupBy("site_id", "zone").agg(F.sum(F.col("units_to_add") - F.col("units_to_close")).alias("d"))
+    last = c.required.groupBy("site_id", "zone").agg(F.max_by("units", "window_start").alias("last"))
+    j = last.join(c.staffing, ["site_id", "zone"]).join(change, ["site_id", "zone"], "left")
+    bad = j.filter(F.col("units_open") + F.coalesce(F.col("d"), F.lit(0)) != F.col("last")).count()
+    assert j.count() > 0 and bad == 0
