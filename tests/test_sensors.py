@@ -99,3 +99,13 @@ def test_calibrate_flow(spark):
     zeros = sn.calibrate_flow(_readings(spark, [0] * 5, [1] * 5), pol, "2026-04-10 00:00:00", 48)
     z = zeros.filter(F.col("zone") == "security").first()
     assert (z.matches, z.status, z.flow_factor) == (5, "insufficient_data", None)
+
+
+def test_calibrated_factors_written_to_policy(spark):
+    pol = policy(spark)
+    cal = spark.createDataFrame([(1, "security", 5, 0.8, 0.9, "calibrated"), (1, "gate", 0, None, 0.98,
+                                                                              "insufficient_data")],
+                                "site_id bigint, zone string, matches bigint, flow_factor double, old_factor double, "
+                                "status string")
+    out = {r.zone: r.flow_factor for r in sn.apply_calibration(pol, cal).collect()}
+    assert out["security"] == 0.8 and out["gate"] == 0.98 and out["checkin"] is None
