@@ -52,8 +52,16 @@ class Context:
     def staffing(self) -> DataFrame:
         return staffing.current_staffing(self.policy, self.t.issued_alerts, self.t.alert_actions)
 
+    def zone_forecast(self, zone: str) -> DataFrame:
+        """One zone's forecast, built from only the demand that zone needs."""
+        if zone in ("checkin", "arrivals", "departures_gate"):
+            return self.schedule_forecast.filter(F.col("zone") == zone)
+        sec = flow.security_forecast(self.schedule_forecast, self.policy)
+        return sec if zone == "security" else flow.gate_forecast(sec, self.policy)
+
     def alerts(self, zone: str) -> DataFrame:
-        return staffing.zone_alerts(self.required, self.staffing, self.policy, zone)
+        req = staffing.required_staff(self.zone_forecast(zone), self.policy)
+        return staffing.zone_alerts(req, self.staffing, self.policy, zone)
 
     def checkin_demand(self, dataset: str | None = None) -> DataFrame:
         d = self.demand.filter(F.col("zone") == "checkin")
