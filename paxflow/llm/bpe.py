@@ -17,8 +17,10 @@ empty and have no tokens. The kept results are bounded, whatever the input's siz
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,7 @@ from .hashing import word_hashes
 
 CHUNK_WORDS = 128
 KEPT_CHUNKS = 20_000
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 _PIECES = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+$")
 
 
@@ -43,37 +45,49 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def join_code(data: np.ndarray, end: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The bytes around one white space character in 24 bits: last byte before, the space, first character after."""
+    second = np.where(data[begin] < 128, 0, data[np.minimum(begin + 1, len(data) - 1)] & 127)
+    return data[end - 1] << 16 | data[begin] << 8 | (data[begin - 1] == 32) << 7 | second
+
+
 class Encoder:
     """Encodes texts with one tokenizer, keeping what it has encoded."""
 
     def __init__(self, tokenizer, chunk_words: int = CHUNK_WORDS) -> None:
         self.tokenizer, self.chunk_words = tokenizer, chunk_words
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
         self.joins: dict[tuple[str, str], bool] = {}
+        self.agreed = np.zeros(2**24, bool)  # the same by ``join_code``, to look up all joins of a text at once
 
     def plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
     def learn_words(self, pieces: set[str]) -> None:
-        if len(self.words) + len(pieces) > KEPT_WORDS:
-            self.words.clear()
-        new = [x for x in pieces if x not in self.words]
+        if len(self.words) > KEPT_WORDS:  # keep those that still occur for another round
+            self.older, self.words = self.words, {}
+        unseen = pieces - self.words.keys()
+        again = unseen & self.older.keys()
+        self.words.update((piece, self.older[piece]) for piece in again)
+        new = list(unseen - again)
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[piece] = np.array(found.ids, np.int32).tobytes()
+            self.words[piece] = array("i", found.ids).tobytes()
 
     def agrees(self, left: str, right: str) -> bool:
         """Whether both encode alike together and apart; tried once for each kind of join."""
         kind = left[-1:], right[:2]
         if kind not in self.joins:
             self.joins[kind] = self.plain(left + right) == self.plain(left) + self.plain(right)
+            if right[:1].isspace() and not right[1:2].isspace():
+                data = np.frombuffer((left[-1:] + right[:2]).encode("utf-8", "surrogatepass") + b"\0", np.uint8).astype(np.int32)
+                at = len(left[-1:].encode("utf-8", "surrogatepass"))
+                self.agreed[join_code(data, np.array([at]), np.array([at + 1]))] = self.joins[kind]
         return self.joins[kind]
 
     def joined(self, pieces: list[str]) -> list[str]:
         """The pieces, those that don't agree with their neighbour put together."""
-        kinds = set(zip((x[-1:] for x in pieces), (x[:2] for x in pieces[1:])))
-        if all(self.joins.get(k) for k in kinds):
-            return pieces
         out = pieces[:1]
         for piece in pieces[1:]:
             if self.agrees(out[-1], piece):
@@ -82,23 +96,32 @@ class Encoder:
                 out[-1] += piece
         return out
 
-    def chunked(self, text: str) -> list[str]:
-        """The text cut where the hash of the word before says so."""
+    def cut(self, text: str) -> list[list[str]]:
+        """The text's pieces by chunk. A chunk ends where the hash of the word before says so."""
         pieces = _PIECES.findall(text)
-        hashes, _ = word_hashes([text.encode("utf-8", "surrogatepass")])
-        if len(hashes) > len(pieces):  # white space that only the hash function knows
-            return [text]
-        cuts = np.flatnonzero(hashes % np.uint64(self.chunk_words) == 0) + 1
-        edges = [0, *cuts.tolist(), len(pieces)]
-        return ["".join(pieces[a:b]) for a, b in zip(edges, edges[1:]) if a < b]
+        data = text.encode("utf-8", "surrogatepass")
+        hashes, _, begin, end = word_hashes([data], places=True)
+        data = np.frombuffer(data + b"\0", np.uint8).astype(np.int32)
+        one_space = begin[1:] - end[:-1] == 1
+        if len(hashes) != len(pieces) or not (one_space & self.agreed[join_code(data, end[:-1], begin[1:])]).all():
+            pieces = self.joined(pieces)
+            if len(hashes) != len(pieces):
+                return [pieces]
+        edges = [0, *(np.flatnonzero(hashes % np.uint64(self.chunk_words) == 0) + 1).tolist(), len(pieces)]
+        return [pieces[a:b] for a, b in zip(edges, edges[1:]) if a < b]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text."""
-        cut = [self.joined(self.chunked(text or "")) for text in texts]
         if len(self.chunks) > KEPT_CHUNKS:
             self.chunks.clear()
-        new = {chunk: self.joined(_PIECES.findall(chunk)) for chunks in cut for chunk in chunks if chunk not in self.chunks}
-        self.learn_words({piece for pieces in new.values() for piece in pieces})
+        new, cut = {}, []
+        for text in texts:
+            cut.append(chunks := [])
+            for pieces in self.cut(text or ""):
+                chunks.append(chunk := "".join(pieces))
+                if chunk not in self.chunks:
+                    new[chunk] = pieces
+        self.learn_words(set(chain.from_iterable(new.values())))
         self.chunks.update((chunk, b"".join(map(self.words.__getitem__, pieces))) for chunk, pieces in new.items())
         return [np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32) for chunks in cut]
 

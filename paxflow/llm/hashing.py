@@ -49,8 +49,11 @@ def blocks(texts: list[str | None], limit: int = BLOCK_BYTES) -> Iterator[tuple[
         yield first, run
 
 
-def word_hashes(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in the texts, and where each text's words begin (one more entry than texts)."""
+def word_hashes(run: list[bytes], places: bool = False) -> tuple[np.ndarray, ...]:
+    """Hash of every word in the texts, and where each text's words begin (one more entry than texts).
+
+    With ``places``, also the words' first bytes and the bytes after them, in the texts joined by a space.
+    """
     data = np.frombuffer(b" ".join(run) + b" ", np.uint8)
     space = SPACES[data]
     edges = np.flatnonzero(np.diff(space, prepend=True))
@@ -59,7 +62,8 @@ def word_hashes(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
     texts = np.cumsum([0] + [len(x) + 1 for x in run])
-    return mixed((sums[end] - sums[begin]) * inverses[begin]), np.searchsorted(begin, texts)
+    found = mixed((sums[end] - sums[begin]) * inverses[begin]), np.searchsorted(begin, texts)
+    return (*found, begin, end) if places else found
 
 
 def shingle_hashes(run: list[bytes], words: int) -> Iterator[np.ndarray]:
