@@ -64,13 +64,11 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     hashes = F.transform(F.split("line", " +"), lambda w: F.xxhash64(w))
     lines = _lines(docs).groupBy("copy_id").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.min("line").alias("line"))
     lines = lines.withColumn("counts", counts).select("copy_id", "at", F.array_sort(F.array_distinct(F.transform(hashes, number))).alias("words"))
-    lines = stored(lines.withColumn("size", F.size("words")), "lines")
-
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    lines = stored(lines.withColumn("size", F.size("words")).withColumn("parity", parity), "lines")
     prefix = F.slice("words", F.lit(1), (F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1).cast("int"))
-    entries = lines.select("copy_id", "at", "size", parity.alias("parity"), F.posexplode(prefix).alias("place", "word"))
-    entries = stored(entries, "line-prefixes")
+    entries = lines.select("at", "size", "parity", F.posexplode(prefix).alias("place", "word"))
 
     def later(a: str, b: str) -> Column:
         """Whether the line of entry ``b`` comes after that of ``a`` and may be similar to it."""
@@ -82,21 +80,22 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 & (possible >= needed) & (apart <= x("size") + y("size") - 2 * needed))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """copy_id of the later line of each pair (earlier, copy_id) that is similar."""
-        words = lines.select("copy_id", "words")
-        both = pairs.join(words, "copy_id").join(words.select(F.col("copy_id").alias("earlier"), F.col("words").alias("others")), "earlier")
+        """The later lines (at) of the pairs (earlier, at) that are similar."""
+        words = lines.select("at", "words")
+        both = pairs.join(words, "at").join(words.select(F.col("at").alias("earlier"), F.col("words").alias("others")), "earlier")
         shared = F.size(F.array_intersect("words", "others"))
-        return both.where(shared >= _needed(F.size("words"), F.size("others"), threshold)).select("copy_id").distinct()
-
-    first = entries.groupBy("word").agg(F.min(F.struct("at", "copy_id", "size", "parity", "place")).alias("a")).select("word", "a.*")
-    met = first.alias("a").join(entries.alias("b"), "word").where(later("a", "b"))
-    settled = stored(verified(met.select(F.col("a.copy_id").alias("earlier"), F.col("b.copy_id").alias("copy_id")).distinct()), "similar-lines")
-    open_ = entries.join(settled, "copy_id", "left_anti")
-    met = entries.alias("a").join(open_.alias("b"), "word").where(later("a", "b"))
-    rest = verified(met.select(F.col("a.copy_id").alias("earlier"), F.col("b.copy_id").alias("copy_id")).distinct())
+        return both.where(shared >= _needed(F.size("words"), F.size("others"), threshold)).select("at").distinct()
+
+    def met(a: DataFrame, b: DataFrame) -> DataFrame:
+        pairs = a.alias("a").join(b.alias("b"), "word").where(later("a", "b"))
+        return pairs.select(F.col("a.at").alias("earlier"), F.col("b.at").alias("at")).distinct()
+
+    first = entries.groupBy("word").agg(F.min(F.struct("at", "size", "parity", "place")).alias("a")).select("word", "a.*")
+    settled = stored(verified(met(first, entries)), "similar-lines")
+    rest = verified(met(entries, entries.join(settled, "at", "left_anti")))
     similar = settled.unionByName(rest).withColumn("similar", F.lit(True))
 
-    decided = lines.select("copy_id", "at").join(similar, "copy_id", "left")
+    decided = lines.select("copy_id", "at").join(similar, "at", "left")
     found = _lines(docs).select("doc_id", "line_no", "copy_id").join(decided, "copy_id")
     return found.where(F.col("similar") | (F.struct("doc_id", "line_no") != F.col("at"))).select("doc_id", "line_no")
 
