@@ -28,6 +28,7 @@ from .storage import stored
 THRESHOLD = 0.8
 #: Word counts are kept by hash slot, so the table that all tasks get has this many rows.
 SLOTS = 1 << 16
+MOST_COUNT = 2**22 - 1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -41,13 +42,12 @@ def _slot(word_hash: Column) -> Column:
     return F.pmod(word_hash, F.lit(SLOTS)).cast("int")
 
 
-def _slot_counts(docs: DataFrame) -> DataFrame:
-    """One row with the number of words in every hash slot, in slot order."""
+def _slot_counts(docs: DataFrame) -> Column:
+    """The number of words in every hash slot, in slot order, as a constant."""
     words = docs.select(F.explode(F.split(F.lower("text"), "[ \n]")).alias("word"))
-    slots = docs.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"), F.lit(0).cast("long").alias("n"))
-    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).agg(F.count("*").alias("n")).unionByName(slots)
-    counts = counts.groupBy("slot").agg(F.sum("n").alias("n"))
-    return counts.agg(F.sort_array(F.collect_list(F.struct("slot", "n"))).alias("all")).select(F.col("all.n").alias("n"))
+    found = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).agg(F.count("*").alias("n")).collect()
+    counts = dict(found)
+    return F.split(F.lit(",".join(str(min(counts.get(i, 0), MOST_COUNT)) for i in range(SLOTS))), ",").cast("array<bigint>")
 
 
 def _needed(a: Column, b: Column, threshold: float) -> Column:
@@ -58,12 +58,12 @@ def _needed(a: Column, b: Column, threshold: float) -> Column:
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, line_no) of every line to remove from (doc_id, text); line_no counts from 0."""
     docs = docs.select("doc_id", "text")
-    counts = stored(_slot_counts(docs), "word-slots").scalar()
+    counts = _slot_counts(docs)
     # A word becomes one number: its slot's count, then bits of its hash. Numbers so sort by rarity.
-    number = lambda w: F.shiftleft(F.least(F.get("counts", _slot(w)), F.lit(2**22 - 1)), 41).bitwiseOR(w.bitwiseAND(F.lit(2**41 - 1)))
+    number = lambda w: F.shiftleft(F.get(counts, _slot(w)), 41).bitwiseOR(w.bitwiseAND(F.lit(2**41 - 1)))
     hashes = F.transform(F.split("line", " +"), lambda w: F.xxhash64(w))
     lines = _lines(docs).groupBy("copy_id").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.min("line").alias("line"))
-    lines = lines.withColumn("counts", counts).select("copy_id", "at", F.array_sort(F.array_distinct(F.transform(hashes, number))).alias("words"))
+    lines = lines.select("copy_id", "at", F.array_sort(F.array_distinct(F.transform(hashes, number))).alias("words"))
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
     lines = stored(lines.withColumn("size", F.size("words")).withColumn("parity", parity), "lines")
