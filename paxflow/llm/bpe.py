@@ -18,14 +18,13 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from .hashing import word_hashes
 
@@ -128,29 +127,29 @@ class Encoder:
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of its texts in a further column (replacing one of that name)."""
-    docs = docs.drop(ids)
+    state: dict[str, Encoder] = {}
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(load_tokenizer(tokenizer_path))
-        for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.iloc[first : first + 1000].copy()
-                part[ids] = encoder.encode(part[text].tolist())
-                yield part
+    @F.pandas_udf("array<int>")
+    def encoded(texts: pd.Series) -> pd.Series:
+        if not state:
+            state["encoder"] = Encoder(load_tokenizer(tokenizer_path))
+        out: list[np.ndarray] = []
+        for first in range(0, len(texts), 1000):
+            out += state["encoder"].encode(texts.iloc[first : first + 1000].tolist())
+        return pd.Series(out, dtype=object)
 
-    return docs.mapInPandas(encoded, StructType([*docs.schema, StructField(ids, ArrayType(IntegerType()))]))
+    return docs.withColumn(ids, encoded(text))
 
 
 def decode_ids(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` with the text that its token ids stand for in a further column (replacing one of that name)."""
-    docs = docs.drop(decoded)
 
-    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.iloc[first : first + 1000].copy()
-                part[decoded] = tokenizer.decode_batch([[] if x is None else x for x in part[ids]], skip_special_tokens=False)
-                yield part
+    @F.pandas_udf("string")
+    def texts(found: pd.Series) -> pd.Series:
+        tokenizer, out = load_tokenizer(tokenizer_path), []
+        for first in range(0, len(found), 1000):
+            some = [[] if x is None else x.tolist() for x in found.iloc[first : first + 1000]]
+            out += tokenizer.decode_batch(some, skip_special_tokens=False)
+        return pd.Series(out, dtype=object)
 
-    return docs.mapInPandas(texts, StructType([*docs.schema, StructField(decoded, StringType())]))
+    return docs.withColumn(decoded, texts(ids))
