@@ -111,7 +111,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     counted = _counted(labelled.select("toxic", "text"), terms)
     table = counted.groupBy(*FEATURES).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas()  # MOST_COUNT bounds its rows
     if not 0 < table["toxic"].sum() < table["n"].sum():
-        return ToxicityModel([], [0.0] * len(FEATURES) + [-700.0])
+        return ToxicityModel([], [0.0] * len(FEATURES) + [float("-inf")])
     return ToxicityModel(terms, fit_weights(table[FEATURES].to_numpy(float), table["toxic"].to_numpy(float), table["n"].to_numpy(float)))
 
 
