@@ -37,6 +37,10 @@ PAYLOAD_FIELDS = ["device_eui", "timestamp", "zone", "people_count_in", "people_
 NULLABLE_FIELDS = {"timestamp", "line1_in", "line1_out"}
 
 
+# Epoch seconds of the years 1 to 9999; a timestamp outside them is rejected, not converted.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
 def _int_field(name: str):
     """(value, problem) for an integer field that may be a number or integer text.
 
@@ -72,6 +76,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     l1_in, bad_l1_in = _int_field("line1_in")
     l1_out, bad_l1_out = _int_field("line1_out")
     ts_raw, bad_ts = _int_field("timestamp")
+    seconds = F.when(ts_raw > MILLIS_THRESHOLD, ts_raw / 1000).otherwise(ts_raw)
+    bad_ts = bad_ts | F.coalesce(~seconds.between(*TIMESTAMP_SECONDS), F.lit(False))
     reason = (
         F.when(F.col("_v").isNull(), F.lit("not_json"))
         .when(~F.col("_obj"), F.lit("not_object"))
@@ -82,7 +88,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
     received = F.col("received_at")
     ts = (
-        F.when(ts_raw.isNull() | (ts_raw == 0), received)
+        F.when(ts_raw.isNull() | (ts_raw == 0) | bad_ts, received)
         .when(ts_raw > MILLIS_THRESHOLD, F.timestamp_millis(ts_raw))
         .otherwise(F.timestamp_seconds(ts_raw))
     )

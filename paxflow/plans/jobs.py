@@ -162,9 +162,21 @@ def replace_alert_run(spark: SparkSession, stored: DataFrame, alerts: DataFrame,
     return store.write_new_version(spark, merged, "alerts", ["site_id", "zone"])
 
 
-def five_zone_alert_run(spark: SparkSession, c: Context, forecast: DataFrame, run_id: str):
-    """Alerts of all five zones on a forecast; stores forecasts and replaces stored alerts."""
+def forecast_mark(forecast: DataFrame) -> str:
+    """A short text that is equal for equal forecasts, whatever their row order."""
+    row = F.xxhash64("site_id", "zone", F.col("window_start").cast("string"), "predicted_load")
+    total = forecast.agg(F.sum(row.cast("decimal(38,0)")).alias("s"), F.count("*").alias("n")).first()
+    return f"{int(total.s or 0) % 2**64:016x}-{total.n}"
+
+
+def five_zone_alert_run(spark: SparkSession, c: Context, forecast: DataFrame, run_kind: str):
+    """Alerts of all five zones on a forecast; stores forecasts and replaces stored alerts.
+
+    The run's id follows from the forecast: storing the same run again keeps the ids of its
+    alerts, and a new forecast gives new ones, so that earlier acknowledgements don't apply.
+    """
     fc = store.write_new_version(spark, forecast, "forecast", ["site_id", "zone"])
+    run_id = f"{run_kind}-{forecast_mark(fc)}"
     req = st.required_staff(fc, c.policy)
     alerts = st.staffing_alerts(req, c.staffing, c.policy)
     covered = c.policy.select("site_id", "zone").filter(F.col("zone").isin(*ALL_ZONES))
