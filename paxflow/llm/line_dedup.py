@@ -11,7 +11,7 @@ dropped before its words are compared if the lengths differ too much, if too few
 can be shared from the meeting word on (the positional filter), or if the parity bits of
 the sets show too many differences.
 
-Copies of a line meet once. Where many lines share a word, each is first compared with
+Copies of a line meet once. Where more than ``COMMON`` lines share a word, each is first compared with
 the earliest of them only. Most of a group's members are settled by that, so the group is
 never paired out; the lines still open then meet all others.
 
@@ -29,6 +29,8 @@ THRESHOLD = 0.8
 #: Word counts are kept by hash slot, so the table that all tasks get has this many rows.
 SLOTS = 1 << 16
 MOST_COUNT = 2**22 - 1
+#: A word among the first of more lines than this has its lines compared with the earliest first.
+COMMON = 20
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -61,14 +63,16 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     counts = _slot_counts(docs)
     # A word becomes one number: its slot's count, then bits of its hash. Numbers so sort by rarity.
     number = lambda w: F.shiftleft(F.get(counts, _slot(w)), 41).bitwiseOR(w.bitwiseAND(F.lit(2**41 - 1)))
-    hashes = F.transform(F.split("line", " +"), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: F.xxhash64(w))
     lines = _lines(docs).groupBy("copy_id").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.min("line").alias("line"))
-    lines = lines.select("copy_id", "at", F.array_sort(F.array_distinct(F.transform(hashes, number))).alias("words"))
+    lines = lines.select("copy_id", "at", F.sort_array(F.array_distinct(F.transform(hashes, number))).alias("words"))
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
     lines = stored(lines.withColumn("size", F.size("words")).withColumn("parity", parity), "lines")
     prefix = F.slice("words", F.lit(1), (F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1).cast("int"))
-    entries = lines.select("at", "size", "parity", F.posexplode(prefix).alias("place", "word"))
+
+    def entries(lines: DataFrame, *more: str) -> DataFrame:
+        return lines.select("at", "size", "parity", *more, F.posexplode(prefix).alias("place", "word"))
 
     def later(a: str, b: str) -> Column:
         """Whether the line of entry ``b`` comes after that of ``a`` and may be similar to it."""
@@ -86,13 +90,18 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         shared = F.size(F.array_intersect("words", "others"))
         return both.where(shared >= _needed(F.size("words"), F.size("others"), threshold)).select("at").distinct()
 
-    def met(a: DataFrame, b: DataFrame) -> DataFrame:
-        pairs = a.alias("a").join(b.alias("b"), "word").where(later("a", "b"))
+    def met(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
+        pairs = a.alias("a").join(b.alias("b"), "word").where(condition)
         return pairs.select(F.col("a.at").alias("earlier"), F.col("b.at").alias("at")).distinct()
 
-    first = entries.groupBy("word").agg(F.min(F.struct("at", "size", "parity", "place")).alias("a")).select("word", "a.*")
-    settled = stored(verified(met(first, entries)), "similar-lines")
-    rest = verified(met(entries, entries.join(settled, "at", "left_anti")))
+    common = entries(lines).groupBy("word").agg(F.min(F.struct("at", "size", "parity", "place")).alias("a"), F.count("*").alias("n"))
+    common = stored(common.where(F.col("n") > COMMON).select("word", "a.*"), "common-words")
+    settled = stored(verified(met(common, entries(lines), later("a", "b"))), "similar-lines")
+    marked = lines.select("at", "size", "parity", "words").join(settled.withColumn("similar", F.lit(True)), "at", "left")
+    all_ = entries(marked.withColumn("open", F.col("similar").isNull()), "open")
+    # Both sides of the condition stand in one expression: Spark then shuffles the entries once for both.
+    still_open = F.when(F.col("a.at") < F.col("b.at"), F.col("b.open")).otherwise(False)
+    rest = verified(met(all_, all_, later("a", "b") & still_open))
     similar = settled.unionByName(rest).withColumn("similar", F.lit(True))
 
     decided = lines.select("copy_id", "at").join(similar, "at", "left")

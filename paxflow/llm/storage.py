@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from ..sources.store import write_new_version
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back, so later steps don't compute it again."""
-    return write_new_version(df.sparkSession, df, f"llm/{name}")
+    """Write ``df`` once and read it back, so later steps don't compute it again.
+
+    Spark removes the shuffle files of earlier steps when the JVM finds their plans
+    unused, so it is asked to look.
+    """
+    spark = df.sparkSession
+    table = write_new_version(spark, df, f"llm/{name}")
+    del df
+    gc.collect()
+    spark._jvm.System.gc()
+    return table
