@@ -69,10 +69,12 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
     lines = stored(lines.withColumn("size", F.size("words")).withColumn("parity", parity), "lines")
-    prefix = F.slice("words", F.lit(1), (F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1).cast("int"))
+    first_words = F.slice("words", F.lit(1), (F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1).cast("int"))
 
-    def entries(lines: DataFrame, *more: str) -> DataFrame:
-        return lines.select("at", "size", "parity", *more, F.posexplode(prefix).alias("place", "word"))
+    prefixes = lines.select("at", "size", "parity", first_words.alias("prefix"))
+
+    def entries(prefixes: DataFrame, *more: str) -> DataFrame:
+        return prefixes.select("at", "size", "parity", *more, F.posexplode("prefix").alias("place", "word"))
 
     def later(a: str, b: str) -> Column:
         """Whether the line of entry ``b`` comes after that of ``a`` and may be similar to it."""
@@ -85,23 +87,24 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The later lines (at) of the pairs (earlier, at) that are similar."""
-        words = lines.select("at", "words")
-        both = pairs.join(words, "at").join(words.select(F.col("at").alias("earlier"), F.col("words").alias("others")), "earlier")
-        shared = F.size(F.array_intersect("words", "others"))
-        return both.where(shared >= _needed(F.size("words"), F.size("others"), threshold)).select("at").distinct()
+        words = lines.select("at", "words")  # aliased, not renamed, so that Spark shuffles it once for both joins
+        both = pairs.alias("p").join(words.alias("x"), F.col("p.at") == F.col("x.at"))
+        both = both.join(words.alias("y"), F.col("p.earlier") == F.col("y.at"))
+        shared = F.size(F.array_intersect("x.words", "y.words"))
+        return both.where(shared >= _needed(F.size("x.words"), F.size("y.words"), threshold)).select("p.at").distinct()
 
     def met(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
         pairs = a.alias("a").join(b.alias("b"), "word").where(condition)
         return pairs.select(F.col("a.at").alias("earlier"), F.col("b.at").alias("at")).distinct()
 
-    common = entries(lines).groupBy("word").agg(F.min(F.struct("at", "size", "parity", "place")).alias("a"), F.count("*").alias("n"))
+    common = entries(prefixes).groupBy("word").agg(F.min(F.struct("at", "size", "parity", "place")).alias("a"), F.count("*").alias("n"))
     common = stored(common.where(F.col("n") > COMMON).select("word", "a.*"), "common-words")
-    settled = stored(verified(met(common, entries(lines), later("a", "b"))), "similar-lines")
-    marked = lines.select("at", "size", "parity", "words").join(settled.withColumn("similar", F.lit(True)), "at", "left")
+    settled = stored(verified(met(common, entries(prefixes), later("a", "b"))), "similar-lines")
+    marked = prefixes.join(settled.withColumn("similar", F.lit(True)), "at", "left")
     all_ = entries(marked.withColumn("open", F.col("similar").isNull()), "open")
     # Both sides of the condition stand in one expression: Spark then shuffles the entries once for both.
     still_open = F.when(F.col("a.at") < F.col("b.at"), F.col("b.open")).otherwise(False)
-    rest = verified(met(all_, all_, later("a", "b") & still_open))
+    rest = stored(verified(met(all_, all_, later("a", "b") & still_open)), "similar-lines")
     similar = settled.unionByName(rest).withColumn("similar", F.lit(True))
 
     decided = lines.select("copy_id", "at").join(similar, "at", "left")
