@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame
 
 from ..sources.store import write_new_version
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so later steps don't compute it again.
 
-    Spark removes the shuffle files of earlier steps when the JVM finds their plans
-    unused, so it is asked to look.
+    Spark removes the shuffle files of this step as soon as it is written, so a job of
+    many steps needs no more disk than its largest one.
     """
     spark = df.sparkSession
-    table = write_new_version(spark, df, f"llm/{name}")
-    del df
-    gc.collect()
-    spark._jvm.System.gc()
-    return table
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        return write_new_version(spark, df, f"llm/{name}")
+    finally:
+        spark.conf.set(CLEANUP, before)
