@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from .hashing import word_hashes
 
 CHUNK_WORDS = 128
-KEPT_CHUNKS = 20_000
-KEPT_WORDS = 300_000
+#: Texts encoded or decoded at a time.
+RUN = 200
+KEPT_CHUNKS = 4_000
+KEPT_WORDS = 120_000
 _PIECES = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+$")
 
 
@@ -134,8 +136,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids:
         if not state:
             state["encoder"] = Encoder(load_tokenizer(tokenizer_path))
         out: list[np.ndarray] = []
-        for first in range(0, len(texts), 1000):
-            out += state["encoder"].encode(texts.iloc[first : first + 1000].tolist())
+        for first in range(0, len(texts), RUN):
+            out += state["encoder"].encode(texts.iloc[first : first + RUN].tolist())
         return pd.Series(out, dtype=object)
 
     return docs.withColumn(ids, encoded(text))
@@ -147,8 +149,8 @@ def decode_ids(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids", dec
     @F.pandas_udf("string")
     def texts(found: pd.Series) -> pd.Series:
         tokenizer, out = load_tokenizer(tokenizer_path), []
-        for first in range(0, len(found), 1000):
-            some = [[] if x is None else x.tolist() for x in found.iloc[first : first + 1000]]
+        for first in range(0, len(found), RUN):
+            some = [[] if x is None else x.tolist() for x in found.iloc[first : first + RUN]]
             out += tokenizer.decode_batch(some, skip_special_tokens=False)
         return pd.Series(out, dtype=object)
 
