@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,6 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .hashing import word_hashes
 
@@ -146,12 +148,16 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids:
 def decode_ids(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` with the text that its token ids stand for in a further column (replacing one of that name)."""
 
-    @F.pandas_udf("string")
-    def texts(found: pd.Series) -> pd.Series:
-        tokenizer, out = load_tokenizer(tokenizer_path), []
-        for first in range(0, len(found), RUN):
-            some = [[] if x is None else x.tolist() for x in found.iloc[first : first + RUN]]
-            out += tokenizer.decode_batch(some, skip_special_tokens=False)
-        return pd.Series(out, dtype=object)
+    docs = docs.drop(decoded)
+
+    # Not a column function: Spark would put it beside the encoding and encode twice.
+    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = load_tokenizer(tokenizer_path)
+        for batch in batches:
+            for first in range(0, len(batch), RUN):
+                part = batch.iloc[first : first + RUN].copy()
+                found = [[] if x is None else x.tolist() for x in part[ids]]
+                part[decoded] = tokenizer.decode_batch(found, skip_special_tokens=False)
+                yield part
 
-    return docs.withColumn(decoded, texts(ids))
+    return docs.mapInPandas(texts, StructType([*docs.schema, StructField(decoded, StringType())]))
