@@ -71,10 +71,10 @@ class Encoder:
     def learn_words(self, pieces: set[str]) -> None:
         if len(self.words) > KEPT_WORDS:  # keep those that still occur for another round
             self.older, self.words = self.words, {}
-        unseen = pieces - self.words.keys()
-        again = unseen & self.older.keys()
-        self.words.update((piece, self.older[piece]) for piece in again)
-        new = list(unseen - again)
+        unseen = pieces.difference(self.words)
+        new = unseen.difference(self.older)
+        self.words.update((piece, self.older[piece]) for piece in unseen - new)
+        new = list(new)
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.words[piece] = array("i", found.ids).tobytes()
 
