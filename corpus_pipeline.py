@@ -38,8 +38,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with its token ids and the text that they decode to."""
-    return bpe.decode_ids(bpe.encode_texts(docs, word_tokenizer()), word_tokenizer())
+    """Every document with its token ids and the text that they decode to.
+
+    The ids are stored first, so that encoders and decoders don't need memory at the same time.
+    """
+    return bpe.decode_ids(stored(bpe.encode_texts(docs, word_tokenizer()), "token-ids"), word_tokenizer())
 
 
 STAGES = [

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import bpe, decontamination, language_id, line_dedup, maxent_lm, repeated_passages, simhash, toxicity
+from .storage import stored
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -79,7 +80,7 @@ def near_duplicate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, word_tokenizer()).select("doc_id", "token_ids")
+    encoded = stored(bpe.encode_texts(docs, word_tokenizer()).select("doc_id", "token_ids"), "token-ids")
     decoded = bpe.decode_ids(encoded, word_tokenizer())
     return decoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
