@@ -121,12 +121,16 @@ def _split_rows(parsed: DataFrame, rejected: bool, columns: list[str]) -> DataFr
 
 
 def decode_payloads(payloads: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(readings, rejects). Readings plus rejects are exactly the input rows.
+    """(readings, rejects). Readings plus rejects are exactly the input rows."""
+    return split_parsed(parse_payloads(payloads), sites)
+
+
+def split_parsed(parsed: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readings, rejects) of parsed messages.
 
     ``local_ts`` is the reading time on the site's wall clock (time zone NULL means
     UTC) and ``window_start`` its :00/:30 bucket. Nothing is deduplicated.
     """
-    parsed = parse_payloads(payloads)
     tz = sites.select("site_id", "tz")
     ok = _split_rows(parsed, False, ["msg_id", "site_id", "device_eui", "zone", "ts", "count_in", "count_out"]) \
         .join(tz, "site_id", "left")
@@ -228,19 +232,23 @@ def calibrate_flow(readings: DataFrame, policy: DataFrame, as_of, hours: float =
     downstream zone's policy. With at least 5 pairs and a ratio over a non-zero
     upstream, the factor is the median downstream/upstream ratio to 3 decimals.
     Every policy row of the two zones reports, also without readings.
+
+    Each total counts twice: for its own zone, and moved by the offset for the zone after
+    it. Grouping by zone and bucket then pairs them, so the readings are read only once.
     """
     tot = window_totals(readings, as_of, hours).select("site_id", "zone", "window_start", "total_in")
-    pairs = []
-    for zone, upstream in ((SECURITY, CHECKIN), (GATE, SECURITY)):
-        pol = policy.filter(F.col("zone") == zone).select("site_id", "offset_min")
-        up = tot.filter(F.col("zone") == upstream).join(pol, "site_id").select(
-            "site_id", F.lit(zone).alias("zone"),
-            floor_minutes(add_minutes("window_start", F.col("offset_min")), 30).alias("key"),
-            F.col("total_in").alias("up"))
-        down = tot.filter(F.col("zone") == zone).select(
-            "site_id", "zone", F.col("window_start").alias("key"), F.col("total_in").alias("down"))
-        pairs.append(up.join(down, ["site_id", "zone", "key"]))
-    p = pairs[0].unionByName(pairs[1])
+    after = F.when(F.col("zone") == CHECKIN, F.lit(SECURITY)).when(F.col("zone") == SECURITY, F.lit(GATE))
+    offsets = policy.filter(F.col("zone").isin(SECURITY, GATE)).groupBy("site_id", F.col("zone").alias("after")).agg(
+        F.first("offset_min").alias("offset_min"))
+    moved = floor_minutes(add_minutes("window_start", F.col("offset_min")), 30)
+    none = F.lit(None).cast("bigint")
+    roles = F.array(
+        F.struct(F.col("zone"), F.col("window_start").alias("key"), none.alias("up"), F.col("total_in").alias("down")),
+        F.struct(F.col("after").alias("zone"), moved.alias("key"), F.col("total_in").alias("up"), none.alias("down")))
+    p = tot.withColumn("after", after).join(offsets, ["site_id", "after"], "left").select("site_id", F.inline(roles)) \
+        .filter(F.col("zone").isin(SECURITY, GATE) & F.col("key").isNotNull()) \
+        .groupBy("site_id", "zone", "key").agg(F.max("up").alias("up"), F.max("down").alias("down")) \
+        .filter(F.col("up").isNotNull() & F.col("down").isNotNull())
     ratio = F.when(F.col("up") > 0, F.col("down").cast("double") / F.col("up").cast("double"))
     agg = p.groupBy("site_id", "zone").agg(
         F.count(F.lit(1)).alias("matches"),

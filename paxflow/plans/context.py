@@ -76,6 +76,13 @@ class SensorContext(Context):
         from paxflow.operators.sensors import decode_payloads
         return decode_payloads(self.t.sensor_payloads, self.t.sites)
 
+    def store_parsed(self) -> None:
+        """Parse all messages once and store the result, for jobs that read it more than once."""
+        from paxflow.operators.sensors import parse_payloads, split_parsed
+        from paxflow.sources.store import write_new_version
+        parsed = write_new_version(self.spark, parse_payloads(self.t.sensor_payloads), "parsed_messages")
+        self.decoded = split_parsed(parsed, self.t.sites)
+
     @property
     def readings(self) -> DataFrame:
         return self.decoded[0]

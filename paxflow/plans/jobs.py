@@ -85,6 +85,22 @@ def upload_training_job(spark: SparkSession, base: str) -> DataFrame:
     return upload_training(spark, _uploads(c, "training"), history, path, q.UPLOAD_AS_OF)
 
 
+def _store_upload_errors(uploads: DataFrame) -> None:
+    store.write_new_version(uploads.sparkSession, cl.upload_errors(up.headers(uploads)), "upload_errors")
+
+
+def harmonize_columns(spark: SparkSession, base: str) -> DataFrame:
+    """The role of every header; files without a flight column are written to a table with their columns."""
+    _store_upload_errors(Context(spark, base).t.schedule_uploads)
+    return q.harmonize_columns(spark, base)
+
+
+def clean_flights(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned flights; files without a flight column are written to a table with their columns."""
+    _store_upload_errors(Context(spark, base).t.schedule_uploads)
+    return q.clean_flights(spark, base)
+
+
 def append_history(spark: SparkSession, base: str) -> DataFrame:
     c = Context(spark, base)
     stored = c.prepared.filter(F.col("dataset") == "history")
@@ -178,7 +194,7 @@ def five_zone_alert_run(spark: SparkSession, c: Context, forecast: DataFrame, ru
     fc = store.write_new_version(spark, forecast, "forecast", ["site_id", "zone"])
     run_id = f"{run_kind}-{forecast_mark(fc)}"
     req = st.required_staff(fc, c.policy)
-    alerts = st.staffing_alerts(req, c.staffing, c.policy)
+    alerts = store.write_new_version(spark, st.staffing_alerts(req, c.staffing, c.policy), "run_alerts")
     covered = c.policy.select("site_id", "zone").filter(F.col("zone").isin(*ALL_ZONES))
     stored = replace_alert_run(spark, c.t.issued_alerts, alerts, covered, run_id)
     return fc, alerts, stored
@@ -242,6 +258,7 @@ def append_readings(spark: SparkSession, base: str) -> DataFrame:
 def sensor_feedback_job(spark: SparkSession, base: str) -> DataFrame:
     """Decode and log readings, reconcile, calibrate flow factors and upsert sensor labels."""
     c = SensorContext(spark, base)
+    c.store_parsed()
     log = store.new_location(spark, "readings")
     append_readings_to(c.readings, log)
     store.write_new_version(spark, c.rejects, "quarantine")
@@ -282,6 +299,7 @@ def threshold_autodetect_job(spark: SparkSession, base: str) -> DataFrame:
 def decode_sensor_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Decoded readings; messages that cannot be decoded are written to a quarantine table."""
     c = SensorContext(spark, base)
+    c.store_parsed()
     store.write_new_version(spark, c.rejects, "quarantine")
     return c.readings
 

@@ -13,6 +13,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,6 +39,12 @@ def new_location(spark: SparkSession, table: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
+    """Write ``df``; with ``partition_by``, the rows of a folder come together first, so it gets few files.
+
+    Spark splits a folder's rows over several tasks where they are many.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
