@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from paxflow.llm import bpe, chat_format, fingerprints, language_id, maxent_lm, toxicity
@@ -110,3 +111,30 @@ def test_language_model(spark):
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in found))
         assert row.score < 0
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
+
+
+def test_rare_words_depend_on_their_context(spark):
+    # Made-up words: 1,200 frequent ones, and 40 rare ones that follow one other rare word each.
+    rng = random.Random(8)
+    common = [f"w{i}" for i in range(1200)] * 12
+    rng.shuffle(common)
+    texts = [" ".join(common[i : i + 20]) for i in range(0, len(common), 20)]
+    texts += [f"{common[i + 40 * k]} a{i} b{i} {common[i + k]} c{i}" for i in range(40) for k in range(8)]
+    model = maxent_lm.train(frame(spark, list(enumerate(texts))))
+    pairs = [(i + 100 * far, f"a{i} b{(i + far) % 40}") for i in range(40) for far in (0, 1)]
+    skips = [(1000 + i + 100 * far, f"b{i} unseen c{(i + far) % 40}") for i in range(40) for far in (0, 1)]
+    got = {r.doc_id: r.score for r in maxent_lm.score(frame(spark, pairs + skips), model).collect()}
+    total = lambda first: sum(got[first + i] for i in range(40))
+    assert total(0) > total(100) + 10
+    assert total(1000) > total(1100) + 2
+
+
+def test_word_probabilities_add_up_to_one():
+    rng = np.random.default_rng(3)
+    mass = rng.integers(1, 50, 300)
+    target, previous, skip = rng.integers(0, 300, 5000), *rng.integers(0, 9, (2, 5000), np.uint32)
+    decisions = maxent_lm.Decisions(mass)
+    weights = decisions.fit(target, previous, skip)
+    every = np.arange(300), np.full(300, 4, np.uint32), np.full(300, 7, np.uint32)
+    assert np.exp(decisions.log_probability(weights, *every)).sum() == pytest.approx(1)
+    assert np.exp(decisions.log_probability([], *every)) == pytest.approx(mass / mass.sum(), rel=1e-4)
