@@ -76,12 +76,16 @@ def upload_training(spark: SparkSession, uploads: DataFrame, stored_history: Dat
     return spark.read.parquet(history_path)
 
 
+def _stored_history(c: Context) -> tuple[DataFrame, str]:
+    """The flight history as a stored table that rows can be appended to, and its path."""
+    path = store.new_location(c.spark, "history")
+    store.write_table(c.prepared.filter(F.col("dataset") == "history").select(*FLIGHT_OUT, "effective_time"), path)
+    return c.spark.read.parquet(path), path
+
+
 def upload_training_job(spark: SparkSession, base: str) -> DataFrame:
     c = Context(spark, base)
-    stored = c.prepared.filter(F.col("dataset") == "history").select(*FLIGHT_OUT, "effective_time")
-    path = store.new_location(spark, "history")
-    store.write_table(stored, path)
-    history = spark.read.parquet(path)
+    history, path = _stored_history(c)
     return upload_training(spark, _uploads(c, "training"), history, path, q.UPLOAD_AS_OF)
 
 
@@ -102,10 +106,13 @@ def clean_flights(spark: SparkSession, base: str) -> DataFrame:
 
 
 def append_history(spark: SparkSession, base: str) -> DataFrame:
+    """Append the new flights of training uploads to the stored history, and return them."""
     c = Context(spark, base)
-    stored = c.prepared.filter(F.col("dataset") == "history")
+    history, path = _stored_history(c)
     cleaned, _, _, _ = clean_uploads(_uploads(c, "training"), q.UPLOAD_AS_OF)
-    return new_history_rows(stored, cleaned).select(
+    new = store.write_new_version(spark, new_history_rows(history, cleaned), "history_additions")
+    store.append_rows(new.select(*FLIGHT_OUT, "effective_time"), path)
+    return new.select(
         "site_id", "file_name", "flight_id", "scheduled_time", "pax_count", "delay_min", "checkin_desks")
 
 

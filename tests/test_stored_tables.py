@@ -1,5 +1,6 @@
 """What jobs write beside their result, and how they write it."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -36,3 +37,23 @@ def test_cleaning_stores_files_without_a_flight_column(spark, data_dir):
         (new,) = _stored(spark, "upload_errors") - before
         found = spark.read.parquet(f"{store.work_root(spark)}/paxflow/upload_errors/{new}")
         assert sorted(map(str, found.collect())) == want
+
+
+def test_new_flights_are_appended_to_the_stored_history(spark, data_dir, monkeypatch):
+    appended = []
+    append = store.append_rows
+
+    def watched(df, path, *args):
+        before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*.parquet")}
+        old = spark.read.parquet(path).count()
+        append(df, path, *args)
+        assert before and all(os.path.getmtime(f) == at for f, at in before.items())
+        appended.append((path, old))
+
+    monkeypatch.setattr(store, "append_rows", watched)
+    new = jobs.append_history(spark, os.path.join(data_dir, "sf0.001"))
+    [(path, old)] = appended
+    history = spark.read.parquet(path)
+    key = ["site_id", "flight_id", "scheduled_time"]
+    assert new.count() > 0 and history.count() == old + new.count()
+    assert new.join(history, key, "left_anti").count() == 0
