@@ -35,8 +35,12 @@ _SEPARATORS = str.maketrans(dict.fromkeys("\t\n\v\f\r", " "))
 _FILTER_BITS = 20
 
 
+def words_of(text: str | None) -> list[str]:
+    return [x for x in (text or "").lower().translate(_SEPARATORS).split(" ") if x]
+
+
 def shingles(text: str | None, words: int) -> set[str]:
-    tokens = [x for x in (text or "").lower().translate(_SEPARATORS).split(" ") if x]
+    tokens = words_of(text)
     return {" ".join(tokens[i : i + words]) for i in range(len(tokens) - words + 1)}
 
 
@@ -47,7 +51,7 @@ class ItemIndex:
         self.items, self.sizes = [], defaultdict(lambda: ([], []))  # by shingle length: hashes, items
         self.needed = []
         for item_id, text in items:
-            length = min(words, len((text or "").translate(_SEPARATORS).split()))
+            length = min(words, len(words_of(text)))
             if not length:
                 continue
             exact = shingles(text, length)

@@ -105,3 +105,11 @@ def test_benchmark_items(spark):
                     expected.add((doc_id, item_id))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
     assert {(100, 0), (101, 1), (102, 3)} <= expected and not any(d == 103 for d, _ in expected)
+
+
+def test_short_items_with_other_spaces(spark):
+    # Made-up text: a no-break space is part of a word.
+    item = "who is there\u00a0?"
+    rows = [(0, f"he asked {item} and left again"), (1, item), (2, "who is there ? he asked")]
+    found = decontamination.find_items(frame(spark, rows), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 7), (1, 7)}
