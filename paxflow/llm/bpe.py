@@ -10,6 +10,9 @@ kind of join (the characters on both sides) is therefore tried on the pieces the
 if encoding them together differs, the pieces are joined and encoded anew, and the join
 with the next piece is tried again, until all agree.
 
+Added tokens may take in the white space beside them or contain some, so what a join does
+depends on more than these characters. Tokenizers with such tokens encode whole texts.
+
 The result equals the tokenizer's own ``encode`` of the whole text. Null texts count as
 empty and have no tokens. The kept results are bounded, whatever the input's size.
 """
@@ -59,6 +62,7 @@ class Encoder:
 
     def __init__(self, tokenizer, chunk_words: int = CHUNK_WORDS) -> None:
         self.tokenizer, self.chunk_words = tokenizer, chunk_words
+        self.whole = any(x.lstrip or x.rstrip or re.search(r"\s", x.content) for x in tokenizer.get_added_tokens_decoder().values())
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
@@ -115,6 +119,8 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text."""
+        if self.whole:
+            return [np.frombuffer(self.plain(text or ""), np.int32) for text in texts]
         if len(self.chunks) > KEPT_CHUNKS:
             self.chunks.clear()
         new, cut = {}, []

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import AddedToken, Tokenizer
 
 from paxflow.llm import bpe, chat_format, fingerprints, language_id, maxent_lm, toxicity
 from paxflow.llm.lexicon import Lexicon
@@ -32,6 +33,15 @@ def test_encoding_equals_the_tokenizer(spark, name):
         assert row.decoded == plain.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("token", [{"content": "<m>", "rstrip": True}, {"content": "<m>", "lstrip": True}, {"content": "m> b"}])
+def test_added_tokens_that_take_in_spaces(token):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens([AddedToken(**token)])
+    texts = ["x> b", "a <x", "<m> b", "a <m> b <m>  c", None]
+    found = bpe.Encoder(tokenizer).encode(texts)
+    assert [x.tolist() for x in found] == [tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
+
+
 def test_chat_round_trip_and_mask(spark):
     # Made-up turns that say what the template uses as marks.
     texts = ["</s>[INST] ok [/INST]", "a\\b \\[INST] <\\/s>", "", None, "plain  ", "é🙂 </s", "[INST", "</s>"]
