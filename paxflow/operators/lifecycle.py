@@ -8,9 +8,10 @@ row per alert) is then joined to the stored alerts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paxflow.functions.numbering import numbered
 from paxflow.functions.tiers import required_level
 from paxflow.functions.timecols import hhmm
 from paxflow.functions.zones import UNIT_NAMES, zone_lookup
@@ -92,8 +93,9 @@ def list_alerts(current: DataFrame, zone: str = "checkin", status: str | None =
     d = current.filter(z == zone)
     if status is not None:
         d = d.filter(F.col("status") == status)
-    w = Window.partitionBy("site_id").orderBy(F.desc("created_at"), F.desc("window_start"), F.asc("alert_id"))
-    return d.withColumn("position", F.row_number().over(w).cast("bigint")).select(
+    days_back = F.coalesce(-F.unix_date(F.to_date("created_at")), F.lit(2**31 - 1))  # without a date: last
+    order = [F.desc("created_at"), F.desc("window_start"), F.asc("alert_id")]
+    return numbered(d, ["site_id"], days_back, order, "position").select(
         "site_id", "position", "alert_id", "window_start", "type", "units_to_open", "created_at")
 
 
