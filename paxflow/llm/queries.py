@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, language_id, line_dedup, maxent_lm, repeated_passages, simhash, toxicity
+from . import (bpe, conversation_tree, decontamination, language_id, line_dedup, maxent_lm, repeated_passages, sharding,
+               simhash, toxicity, word_runs)
 from .storage import stored
 
 
@@ -92,3 +93,39 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint of every document, and the component of documents it is near to."""
     found = simhash.near_duplicates(read(spark, sf_dir, "documents"), words=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """How often documents repeat a phrase at once: all runs, the strongest one, and the text without repetitions.
+
+    The strongest run holds its phrase most often; the earliest and then the shortest phrase wins a tie.
+    """
+    found = word_runs.without_runs(docs)
+    stronger = lambda a, b: F.coalesce(  # compares length / period without rounding
+        *[F.when(x < y, -1).when(x > y, 1) for x, y in (
+            (b.length * a.period, a.length * b.period), (a.start, b.start), (a.period, b.period))], F.lit(0))
+    line = lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+    found = found.withColumn("top", F.get(F.array_sort("runs", stronger), F.lit(0)))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document lies in 40 shuffled shards of equally many documents."""
+    written = sharding.write_shards(read(spark, sf_dir, "documents").select("doc_id", "text"), shards=40)
+    text = F.coalesce("record.text", F.lit(""))
+    return written.select(
+        "record.doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """One row for every sequence of turns that conversations begin with, and what sharing it saves."""
+    nodes, ends = conversation_tree.grow(turns, conversations)
+    return nodes.join(conversation_tree.joined_ids_sha256(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_words").alias("saved_tokens"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
