@@ -174,7 +174,9 @@ def fit(rows: DataFrame, features: list[str], target: str, validation: str, row_
 
 
 def predictor(trees: list, features: list[str]) -> Column:
-    """Column: the prediction of the collected trees (a thousand at most) for a row with ``features``."""
+    """Column: the prediction of the collected trees (a thousand at most) for a row with ``features``; null without trees."""
+    if not trees:
+        return F.lit(None).cast("double")
     start = sum(t.leaf_values[0] for t in trees if t.tree < 0)
     grown = [(np.array(t.split_features), np.array(t.thresholds), np.array(t.leaf_values))
              for t in sorted(trees, key=lambda t: t.tree) if t.tree >= 0]

@@ -1,41 +1,21 @@
-"""Load forecasting with boosted regression trees (Spark MLlib).
+"""Load forecasting with boosted regression trees, one model for each zone across all sites.
 
-One ``Pipeline([VectorAssembler, GBTRegressor])`` per modelled zone, fitted across
-all sites at once. The validation split is a hash of (site_id, window_start) and a
-seed, so it does not depend on partitioning. The number of trees is chosen on the
-validation rows with ``evaluateEachIteration``: the kept count minimises validation
-absolute error, and fitting stops growing once the best count lies 50 trees or more
-before the end of the fitted sequence.
+The validation split is a hash of (site_id, window_start) and a seed, so it does not
+depend on partitioning. ``boosting`` grows the trees and chooses how many to keep.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxflow.functions.numeric import round_half_even
 from paxflow.functions.timecols import wall_seconds
+from paxflow.operators import boosting
 
 SEED = 42
 VALIDATION_PERCENT = 20
 HASH_BUCKETS = 1000
-# Tree settings: depth 5, learning rate 0.03, row and feature sampling 0.8,
-# at least 5 rows per leaf, at most 1000 trees, 50 trees of patience.
-MAX_DEPTH = 5
-STEP_SIZE = 0.03
-SUBSAMPLE = 0.8
-FEATURE_SUBSET = "0.8"
-MIN_PER_LEAF = 5
-MAX_TREES = 1000
-PATIENCE = 50
-# Trees fitted per model by default, under the 1000-tree cap; callers pass a larger
-# budget when fitting time allows.
-DEFAULT_TREE_BUDGET = 150
 MAPE_MIN_ACTUAL = 10
 
 
@@ -46,52 +26,16 @@ def training_split(rows: DataFrame, features: list[str], target: str = "total_pa
     return d.withColumn("is_validation", h < int(HASH_BUCKETS * VALIDATION_PERCENT / 100))
 
 
-def _pipeline(features: list[str], trees: int, target: str) -> Pipeline:
-    va = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol=target, predictionCol="raw_prediction", maxDepth=MAX_DEPTH,
-        stepSize=STEP_SIZE, subsamplingRate=SUBSAMPLE, featureSubsetStrategy=FEATURE_SUBSET,
-        minInstancesPerNode=MIN_PER_LEAF, maxIter=trees, seed=SEED, lossType="squared", maxBins=64,
-    )
-    return Pipeline(stages=[va, gbt])
-
-
-@dataclass
-class FitResult:
-    model: PipelineModel
-    trees: int
-    validation_errors: list[float]
-
-
-def fit_forecaster(split: DataFrame, features: list[str], target: str = "total_pax",
-                   tree_budget: int = DEFAULT_TREE_BUDGET) -> FitResult:
-    """Fit up to ``tree_budget`` trees (never more than 1000) and keep the best prefix.
-
-    ``evaluateEachIteration`` scores every prefix of the fitted sequence on the
-    validation rows in one pass; the kept count minimises validation absolute error.
-    When that count lies ``PATIENCE`` or more trees before the budget, this is the
-    count early stopping would keep. The final model is refitted with exactly the
-    kept count (same seed, so the same leading trees).
-    """
-    train = split.filter(~F.col("is_validation")).withColumn(target, F.col(target).cast("double"))
-    valid = split.filter(F.col("is_validation")).withColumn(target, F.col(target).cast("double"))
-    n = max(1, min(tree_budget, MAX_TREES))
-    model = _pipeline(features, n, target).fit(train)
-    errors = []
-    if valid.take(1):
-        errors = list(model.stages[-1].evaluateEachIteration(model.stages[0].transform(valid), "absolute"))
-    best = (min(range(len(errors)), key=lambda i: errors[i]) + 1) if errors else n
-    if best != n:
-        model = _pipeline(features, best, target).fit(train)
-    return FitResult(model=model, trees=best, validation_errors=errors)
+def fit_forecaster(split: DataFrame, features: list[str], target: str = "total_pax") -> list:
+    """The trees of a forecaster, by the rows and the validation subset of ``training_split``."""
+    row_id = F.xxhash64("site_id", wall_seconds("window_start"))
+    return boosting.fit(split, features, target, "is_validation", row_id).collect()
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Score rows: ``prediction`` is the raw value clipped at 0 and rounded half to even."""
-    scored = model.transform(rows)
-    return scored.withColumn("predicted_load",
-                             F.rint(F.greatest(F.col("raw_prediction"), F.lit(0.0))).cast("bigint")) \
-        .drop("features")
+def predict(rows: DataFrame, trees: list, features: list[str]) -> DataFrame:
+    """Add ``raw_prediction``, and ``predicted_load``: the same clipped at 0 and rounded half to even."""
+    return rows.withColumn("raw_prediction", boosting.predictor(trees, features)).withColumn(
+        "predicted_load", F.rint(F.greatest(F.col("raw_prediction"), F.lit(0.0))).cast("bigint"))
 
 
 def error_metrics(pairs: DataFrame, predicted: str, actual: str, keys: list[str]) -> DataFrame:
