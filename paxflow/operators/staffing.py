@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxflow.functions.tiers import required_level, required_units
-from paxflow.functions.timecols import add_minutes, hhmm
+from paxflow.functions.timecols import (add_minutes, ceil_minutes, hhmm, instant_to_local_wall, wall_from_seconds,
+                                        wall_seconds)
 from paxflow.functions.zones import ARRIVALS, CLOSE_VERB, OPEN_VERB, UNIT_SINGULAR, zone_lookup
 
 ALERT_COLUMNS = ["site_id", "zone", "window_start", "type", "predicted_load", "units_current",
@@ -79,6 +80,11 @@ def zone_alerts(required: DataFrame, staffing: DataFrame, policy: DataFrame, zon
     return a.select(*ALERT_COLUMNS)
 
 
+def _settings(actions: DataFrame) -> DataFrame:
+    """Manual settings; one without units says nothing."""
+    return actions.filter((F.col("action") == "set_staffing") & F.col("units").isNotNull())
+
+
 def current_staffing(policy: DataFrame, alerts: DataFrame, actions: DataFrame) -> DataFrame:
     """Units open now per site and zone.
 
@@ -93,7 +99,7 @@ def current_staffing(policy: DataFrame, alerts: DataFrame, actions: DataFrame) -
         "alert_id", "site_id", F.coalesce("zone", F.lit("checkin")).alias("zone"), "units_to_open",
         "acknowledged_at",
     )
-    manual = actions.filter(F.col("action") == "set_staffing").select(
+    manual = _settings(actions).select(
         "site_id", "zone",
         F.struct(
             F.col("action_ts").alias("ts"), F.lit(1).alias("log"), F.col("seq"), F.lit("").alias("alert_id"),
@@ -127,3 +133,49 @@ def current_staffing(policy: DataFrame, alerts: DataFrame, actions: DataFrame) -
         F.coalesce(F.col("e.value"), F.col("baseline")).cast("bigint").alias("units_open"),
         F.col("e.ts").alias("last_change"),
     )
+
+
+def staffing_events(alerts: DataFrame, actions: DataFrame, sites: DataFrame) -> DataFrame:
+    """(site_id, zone, from_window, event): the latest staffing change before each half hour.
+
+    ``event`` orders changes as ``current_staffing`` does and ends with the units. It is in
+    force in windows from ``from_window`` on, the first half hour on the site's wall clock
+    that doesn't start before it. Acknowledgements of one alert are first reduced to the
+    last of each quarter of an hour, so an alert with most of the log is no hot key: time
+    zones differ by whole quarters.
+    """
+    order = lambda ts, log, seq, alert: F.struct(ts.alias("ts"), F.lit(log).alias("log"), seq.alias("seq"), alert.alias("alert_id"))
+    alert_side = alerts.select("alert_id", "site_id", F.coalesce("zone", F.lit("checkin")).alias("zone"),
+                               F.col("units_to_open").alias("units"), "acknowledged_at")
+    manual = _settings(actions).select(
+        "site_id", "zone", order(F.col("action_ts"), 1, F.col("seq"), F.lit("")).alias("at"),
+        F.greatest("units", F.lit(0)).cast("bigint").alias("units"))
+    acks = actions.filter((F.col("action") == "acknowledge") & F.col("alert_id").isNotNull())
+    acks = acks.groupBy("alert_id", F.ceil(F.unix_micros("action_ts") / 900_000_000)).agg(F.max(F.struct("action_ts", "seq")).alias("o"))
+    logged = acks.join(alert_side, "alert_id").select(
+        "site_id", "zone", order(F.col("o.action_ts"), 1, F.col("o.seq"), F.col("alert_id")).alias("at"), "units")
+    stored = alert_side.filter(F.col("acknowledged_at").isNotNull()).select(
+        "site_id", "zone", order(F.col("acknowledged_at"), 0, F.lit(-1).cast("bigint"), F.col("alert_id")).alias("at"), "units")
+    events = manual.unionByName(logged).unionByName(stored).join(sites.select("site_id", "tz"), "site_id", "left")
+    local = instant_to_local_wall("at.ts", F.col("tz"))
+    whole = wall_seconds(local)  # leaves out parts of a second, which also make the next half hour the first
+    late = F.when(wall_from_seconds(whole) < local, 1).otherwise(0)
+    return events.groupBy("site_id", "zone", ceil_minutes(wall_from_seconds(whole + late)).alias("from_window")).agg(
+        F.max(F.struct("at", "units")).alias("event"))
+
+
+def staffing_audit(observed: DataFrame, policy: DataFrame, events: DataFrame) -> DataFrame:
+    """Units open and units needed in every observed window (site_id, zone, window_start, observed).
+
+    The units open are those of the latest event at or before the window, else the baseline.
+    Events and windows of a site and zone are ordered together; both are at most 48 a day.
+    """
+    needed = required_staff(observed, policy, "observed").select(
+        "site_id", "zone", F.col("window_start").alias("at"), F.col("predicted_load").alias("observed"), F.col("units").alias("units_needed"))
+    timeline = needed.unionByName(events.withColumnRenamed("from_window", "at"), allowMissingColumns=True)
+    so_far = Window.partitionBy("site_id", "zone").orderBy("at")  # takes in events of the same half hour
+    audited = timeline.withColumn("event", F.max("event").over(so_far)).filter(F.col("units_needed").isNotNull())
+    audited = audited.join(policy.select("site_id", "zone", "baseline"), ["site_id", "zone"])
+    units_open = F.coalesce("event.units", "baseline").cast("bigint")
+    return audited.select("site_id", "zone", F.col("at").alias("window_start"), "observed", "units_needed",
+                          units_open.alias("units_open"), (units_open - F.col("units_needed")).alias("gap"))

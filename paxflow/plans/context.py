@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paxflow.operators import demand as dm
 from paxflow.operators import flights as fl
 from paxflow.operators import flow, staffing
+from paxflow.sources.store import Store
 from paxflow.sources.tables import Tables
 
 
@@ -23,6 +24,11 @@ class Context:
         self.base = base
         self.t = Tables(spark, base)
 
+    @cached_property
+    def store(self) -> Store:
+        """Tables that jobs change, on top of the given ones."""
+        return Store(self.spark)
+
     @cached_property
     def policy(self) -> DataFrame:
         return self.t.zone_policy
@@ -63,10 +69,6 @@ class Context:
         req = staffing.required_staff(self.zone_forecast(zone), self.policy)
         return staffing.zone_alerts(req, self.staffing, self.policy, zone)
 
-    def checkin_demand(self, dataset: str | None = None) -> DataFrame:
-        d = self.demand.filter(F.col("zone") == "checkin")
-        return d if dataset is None else d.filter(F.col("dataset") == dataset)
-
 
 class SensorContext(Context):
     """Context with decoded readings and flight features for the sensor feedback loop."""

@@ -30,12 +30,18 @@ def _uploads(c: Context, kind: str) -> DataFrame:
     return c.t.schedule_uploads.filter(F.col("upload_kind") == kind)
 
 
+def stored_movements(uploads: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """All movements with parsed times, and all headers. The uploads are read once for each."""
+    spark = uploads.sparkSession
+    hdr = store.write_new_version(spark, up.headers(uploads), "upload_headers")
+    return store.write_new_version(spark, cl.parsed_movements(uploads, hdr, as_of), "upload_movements"), hdr
+
+
 def clean_uploads(uploads: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(cleaned rows, uploads that cleaned, rejected names, layout errors)."""
-    roles = cl.resolve_roles(up.headers(uploads))
-    ok = roles.filter(F.col("layout") != "error").select(*up.UPLOAD_KEY, "site_id")
-    errors = cl.upload_errors(up.headers(uploads))
-    return cl.clean_flights(uploads, as_of), ok, up.rejected_uploads(uploads), errors
+    moves, hdr = stored_movements(uploads, as_of)
+    ok = cl.resolve_roles(hdr).filter(F.col("layout") != "error").select(*up.UPLOAD_KEY, "site_id")
+    return cl.clean_movements(cl.assign_times(moves, as_of)), ok, up.rejected_uploads(uploads), cl.upload_errors(hdr)
 
 
 def new_history_rows(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -60,59 +66,84 @@ def ingest_manifest(cleaned: DataFrame, ok_uploads: DataFrame) -> DataFrame:
         F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"), "date_from", "date_to")
 
 
-def upload_training(spark: SparkSession, uploads: DataFrame, stored_history: DataFrame, history_path: str,
-                    as_of) -> DataFrame:
-    """Clean training uploads, append new flights to the history at ``history_path``, write the manifest.
+def stored_flights(c: Context) -> store.StoredTable:
+    """Flights of each site and kind, ``history`` or ``schedule``."""
+    given = c.prepared.select("site_id", F.col("dataset").alias("kind"), *FLIGHT_OUT[1:], "effective_time")
+    return c.store.table("flights", given, ["site_id", "kind"])
+
+
+def add_to_history(c: Context, cleaned: DataFrame) -> DataFrame:
+    """Append the cleaned flights that the stored history lacks, and return them."""
+    flights = stored_flights(c)
+    new = new_history_rows(flights.current().filter(F.col("kind") == "history"), cleaned)
+    new = store.write_new_version(c.spark, new, "history_additions")
+    flights.append(new.withColumn("kind", F.lit("history")))
+    return new
+
+
+def stored_manifest(c: Context) -> store.StoredTable:
+    """The latest upload of every training file that cleaned."""
+    schema = c.spark.createDataFrame([], "filename string, site_id bigint, uploaded_at timestamp, flights bigint, "
+                                         "date_from timestamp_ntz, date_to timestamp_ntz").schema
+    return c.store.new_table("manifest", schema, ["site_id"])
+
+
+def update_manifest(c: Context, files: DataFrame) -> None:
+    """Enter the files of a run; a file name keeps its latest upload."""
+    manifest = stored_manifest(c)
+    earlier = manifest.current()
+    latest = earlier.unionByName(files).groupBy("filename").agg(F.max_by(F.struct(*files.columns), "uploaded_at").alias("f"))
+    same = earlier.join(files.select("filename"), "filename", "left_semi")
+    sites = store.write_new_version(c.spark, files.select("site_id").union(same.select("site_id")).distinct(), "manifest_sites")
+    manifest.replace(latest.select("f.*").join(sites, "site_id", "left_semi"), also=sites)
+
+
+def upload_training(c: Context, uploads: DataFrame, as_of) -> DataFrame:
+    """Clean training uploads, append new flights to the stored history, update the manifest.
 
     Returns the history after the merge. Running it again on the same uploads appends nothing.
     """
+    spark = c.spark
     cleaned, ok, rejected, errors = clean_uploads(uploads, as_of)
     cleaned = store.write_new_version(spark, cleaned, "cleaned_uploads")
     store.write_new_version(spark, rejected, "upload_rejects")
     store.write_new_version(spark, errors, "upload_errors")
-    store.write_new_version(spark, ingest_manifest(cleaned, ok), "ingest_manifest")
-    new = new_history_rows(stored_history, cleaned)
-    store.append_rows(new.select(*FLIGHT_OUT, "effective_time"), history_path)
-    return spark.read.parquet(history_path)
-
-
-def _stored_history(c: Context) -> tuple[DataFrame, str]:
-    """The flight history as a stored table that rows can be appended to, and its path."""
-    path = store.new_location(c.spark, "history")
-    store.write_table(c.prepared.filter(F.col("dataset") == "history").select(*FLIGHT_OUT, "effective_time"), path)
-    return c.spark.read.parquet(path), path
+    add_to_history(c, cleaned)
+    update_manifest(c, ingest_manifest(cleaned, ok))
+    return stored_flights(c).current().filter(F.col("kind") == "history").select(*FLIGHT_OUT, "effective_time")
 
 
 def upload_training_job(spark: SparkSession, base: str) -> DataFrame:
     c = Context(spark, base)
-    history, path = _stored_history(c)
-    return upload_training(spark, _uploads(c, "training"), history, path, q.UPLOAD_AS_OF)
-
-
-def _store_upload_errors(uploads: DataFrame) -> None:
-    store.write_new_version(uploads.sparkSession, cl.upload_errors(up.headers(uploads)), "upload_errors")
+    return upload_training(c, _uploads(c, "training"), q.UPLOAD_AS_OF)
 
 
 def harmonize_columns(spark: SparkSession, base: str) -> DataFrame:
     """The role of every header; files without a flight column are written to a table with their columns."""
-    _store_upload_errors(Context(spark, base).t.schedule_uploads)
+    hdr = store.write_new_version(spark, up.headers(Context(spark, base).t.schedule_uploads), "upload_headers")
+    store.write_new_version(spark, cl.upload_errors(hdr), "upload_errors")
     return q.harmonize_columns(spark, base)
 
 
+def repair_times(spark: SparkSession, base: str) -> DataFrame:
+    """Movements with a time: the parsed one, or an assigned one where none of an upload parsed."""
+    moves, _ = stored_movements(Context(spark, base).t.schedule_uploads, q.UPLOAD_AS_OF)
+    return cl.assign_times(moves, q.UPLOAD_AS_OF).select(
+        "file_name", "uploaded_at", "line_no", "flight_id", "scheduled_time", "repaired")
+
+
 def clean_flights(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned flights; files without a flight column are written to a table with their columns."""
-    _store_upload_errors(Context(spark, base).t.schedule_uploads)
-    return q.clean_flights(spark, base)
+    cleaned, _, _, errors = clean_uploads(Context(spark, base).t.schedule_uploads, q.UPLOAD_AS_OF)
+    store.write_new_version(spark, errors, "upload_errors")
+    return cleaned
 
 
 def append_history(spark: SparkSession, base: str) -> DataFrame:
     """Append the new flights of training uploads to the stored history, and return them."""
     c = Context(spark, base)
-    history, path = _stored_history(c)
     cleaned, _, _, _ = clean_uploads(_uploads(c, "training"), q.UPLOAD_AS_OF)
-    new = store.write_new_version(spark, new_history_rows(history, cleaned), "history_additions")
-    store.append_rows(new.select(*FLIGHT_OUT, "effective_time"), path)
-    return new.select(
+    return add_to_history(c, cleaned).select(
         "site_id", "file_name", "flight_id", "scheduled_time", "pax_count", "delay_min", "checkin_desks")
 
 
@@ -131,37 +162,37 @@ def latest_schedules(uploads: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
         "effective_time"), latest
 
 
+def refresh_schedules(c: Context) -> tuple[DataFrame, DataFrame]:
+    """Replace each site's stored schedule with its latest accepted upload; returns its flights and the sites."""
+    rows, latest = latest_schedules(_uploads(c, "schedule"), q.UPLOAD_AS_OF)
+    rows = store.write_new_version(c.spark, rows, "new_schedules", ["site_id"])
+    sites = latest.select("site_id", F.lit("schedule").alias("kind"))
+    stored_flights(c).replace(rows.withColumn("kind", F.lit("schedule")), sites)
+    return rows, sites.select("site_id")
+
+
 def upload_schedule_job(spark: SparkSession, base: str) -> DataFrame:
     """Replace each site's stored schedule with its latest accepted upload, cleaned."""
-    c = Context(spark, base)
-    rows, latest = latest_schedules(_uploads(c, "schedule"), q.UPLOAD_AS_OF)
-    current = c.prepared.filter(F.col("dataset") == "schedule").select(
-        "site_id", F.lit(None).cast("string").alias("file_name"), *FLIGHT_OUT[1:], "effective_time")
-    stored = store.replace_keys(current, rows, latest.select("site_id"), ["site_id"])
-    out = store.write_new_version(spark, stored, "schedule", ["site_id"])
-    return out.join(latest.select("site_id"), "site_id", "left_semi")
+    rows, _ = refresh_schedules(Context(spark, base))
+    return rows
 
 
 # --- snapshots ---------------------------------------------------------------------------
 
 def replace_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """Store schedule and history snapshots per site, each replacing its (site, kind) partition."""
+    """Store the given schedules and histories, each replacing its site's earlier one, and read them back."""
     c = Context(spark, base)
-    rows = c.prepared.select(F.col("dataset").alias("kind"), *FLIGHT_OUT)
-    covered = rows.select("site_id", "kind").distinct()
-    stored = store.replace_keys(None, rows, covered, ["site_id", "kind"])
-    out = store.write_new_version(spark, stored, "snapshots", ["site_id", "kind"])
-    return out.select("site_id", "kind", *FLIGHT_OUT[1:])
+    rows = c.prepared.select("site_id", F.col("dataset").alias("kind"), *FLIGHT_OUT[1:])
+    snapshots = c.store.new_table("snapshots", rows.schema, ["site_id", "kind"])
+    snapshots.replace(rows)
+    return snapshots.current()
 
 
-def clear_snapshot(spark: SparkSession, current: DataFrame, keys: DataFrame) -> DataFrame:
-    """Remove the given (site_id, kind) snapshots, writing a new version."""
-    empty = current.limit(0)
-    return store.write_new_version(spark, store.replace_keys(current, empty, keys, ["site_id", "kind"]),
-                                   "snapshots", ["site_id", "kind"])
+# --- alert runs -------------------------------------------------------------------------
 
+ALERT_ROW = ["alert_id", "site_id", "zone", "window_start", "type", "predicted_load", "units_to_open", "units_to_add",
+             "units_to_close", "message", "status", "created_at", "acknowledged_by", "acknowledged_at", "note", "run_id"]
 
-# --- alert runs -------------------------------------------------------------------------
 
 def stored_alert_rows(alerts: DataFrame, run_id: str) -> DataFrame:
     """New alert rows: OPEN, no acknowledgement or note, an id stable for the same run."""
@@ -176,34 +207,45 @@ def stored_alert_rows(alerts: DataFrame, run_id: str) -> DataFrame:
     )
 
 
-def replace_alert_run(spark: SparkSession, stored: DataFrame, alerts: DataFrame, covered: DataFrame,
-                      run_id: str) -> DataFrame:
+def stored_alerts(c: Context) -> store.StoredTable:
+    given = c.t.issued_alerts.withColumn("zone", F.coalesce("zone", F.lit("checkin")))
+    return c.store.table("alerts", given.select(*ALERT_ROW), ["site_id", "zone"])
+
+
+def replace_alert_run(c: Context, alerts: DataFrame, covered: DataFrame, run_id: str) -> DataFrame:
     """Replace every covered (site, zone)'s stored alerts with the run's alerts, also when empty."""
-    current = stored.withColumn("zone", F.coalesce("zone", F.lit("checkin")))
-    new = stored_alert_rows(alerts, run_id)
-    merged = store.replace_keys(current.select(*new.columns), new, covered, ["site_id", "zone"])
-    return store.write_new_version(spark, merged, "alerts", ["site_id", "zone"])
+    table = stored_alerts(c)
+    table.replace(stored_alert_rows(alerts, run_id), covered)
+    return table.current()
 
 
-def forecast_mark(forecast: DataFrame) -> str:
-    """A short text that is equal for equal forecasts, whatever their row order."""
-    row = F.xxhash64("site_id", "zone", F.col("window_start").cast("string"), "predicted_load")
-    total = forecast.agg(F.sum(row.cast("decimal(38,0)")).alias("s"), F.count("*").alias("n")).first()
+def mark_of(rows: DataFrame) -> str:
+    """A short text that is equal for equal rows, whatever their order."""
+    row = F.xxhash64(*[F.col(c).cast("string") for c in rows.columns])
+    total = rows.agg(F.sum(row.cast("decimal(38,0)")).alias("s"), F.count("*").alias("n")).first()
     return f"{int(total.s or 0) % 2**64:016x}-{total.n}"
 
 
+def stored_forecast(c: Context) -> store.StoredTable:
+    schema = c.spark.createDataFrame([], "site_id bigint, zone string, window_start timestamp_ntz, "
+                                         "predicted_load bigint, upstream_load bigint").schema
+    return c.store.new_table("forecast", schema, ["site_id", "zone"])
+
+
 def five_zone_alert_run(spark: SparkSession, c: Context, forecast: DataFrame, run_kind: str):
     """Alerts of all five zones on a forecast; stores forecasts and replaces stored alerts.
 
-    The run's id follows from the forecast: storing the same run again keeps the ids of its
-    alerts, and a new forecast gives new ones, so that earlier acknowledgements don't apply.
+    The run's id follows from the forecast and its alerts: storing the same run again keeps
+    the ids of its alerts. A new forecast, policy or staffing that changes them gives new
+    ones, so that earlier acknowledgements don't apply.
     """
-    fc = store.write_new_version(spark, forecast, "forecast", ["site_id", "zone"])
-    run_id = f"{run_kind}-{forecast_mark(fc)}"
+    covered = c.policy.select("site_id", "zone").filter(F.col("zone").isin(*ALL_ZONES))
+    forecasts = stored_forecast(c)
+    forecasts.replace(forecast, also=covered)
+    fc = forecasts.current()
     req = st.required_staff(fc, c.policy)
     alerts = store.write_new_version(spark, st.staffing_alerts(req, c.staffing, c.policy), "run_alerts")
-    covered = c.policy.select("site_id", "zone").filter(F.col("zone").isin(*ALL_ZONES))
-    stored = replace_alert_run(spark, c.t.issued_alerts, alerts, covered, run_id)
+    stored = replace_alert_run(c, alerts, covered, f"{run_kind}-{mark_of(fc)}-{mark_of(alerts)}")
     return fc, alerts, stored
 
 

@@ -82,7 +82,7 @@ alert_side AS (
   SELECT alert_id, site_id, coalesce(zone, 'checkin') AS zone, units_to_open, acknowledged_at FROM issued_alerts),
 events AS (
   SELECT site_id, zone, action_ts AS ts, 1 AS log, seq, '' AS aid, greatest(units, 0)::BIGINT AS value
-  FROM alert_actions WHERE action = 'set_staffing'
+  FROM alert_actions WHERE action = 'set_staffing' AND units IS NOT NULL
   UNION ALL
   SELECT s.site_id, s.zone, a.action_ts, 1, a.seq, a.alert_id, s.units_to_open
   FROM alert_actions a JOIN alert_side s USING (alert_id) WHERE a.action = 'acknowledge'

@@ -97,12 +97,20 @@ class StoredTable:
                 raise
             return self.spark.createDataFrame([], self.log_schema)
 
+    def _last_replaced(self) -> DataFrame:
+        return self._log().where("replaces").groupBy(*self.keys).agg(F.max("write_no").alias("_since"))
+
+    def _live(self) -> DataFrame:
+        live = self._log().join(self._last_replaced(), self.keys, "left").where("part is not null and write_no >= coalesce(_since, 0)")
+        return live.select(*self.keys, F.col("part").alias("_part")).distinct()
+
+    def stored_keys(self) -> DataFrame:
+        """Keys that were written and not cleared since, also those written without rows."""
+        return self._live().select(*self.keys).distinct()
+
     def current(self) -> DataFrame:
         """The rows as they are now; later writes don't change them."""
-        log = self._log()
-        last = log.where("replaces").groupBy(*self.keys).agg(F.max("write_no").alias("_since"))
-        live = log.join(last, self.keys, "left").where("part is not null and write_no >= coalesce(_since, 0)")
-        live = live.select(*self.keys, F.col("part").alias("_part")).distinct()
+        last, live = self._last_replaced(), self._live()
         parts = [row[0] for row in live.select("_part").distinct().collect()]
         rows = self.spark.createDataFrame([], self.schema)
         if parts:
@@ -129,10 +137,11 @@ class StoredTable:
         part, written = self._write(rows)
         self._record(written, part, replaces=False)
 
-    def replace(self, rows: DataFrame, covered: DataFrame) -> None:
-        """Replace the rows of every covered key, also where ``rows`` has none for it."""
-        part, _ = self._write(rows.join(covered.select(*self.keys).distinct(), self.keys, "left_semi"))
-        self._record(covered, part, replaces=True)
+    def replace(self, rows: DataFrame, also: DataFrame | None = None) -> None:
+        """Replace the rows of every key in ``rows``. The keys in ``also`` lose theirs even if ``rows`` has none for them."""
+        part, written = self._write(rows)
+        keys = written.select(*self.keys)
+        self._record(keys if also is None else keys.union(also.select(*self.keys)), part, replaces=True)
 
     def clear(self, keys: DataFrame) -> None:
         """Remove all rows of the given keys."""
@@ -153,15 +162,3 @@ class Store:
     def new_table(self, name: str, schema: StructType, keys: list[str]) -> StoredTable:
         """The table ``name``, which is empty before its first write."""
         return StoredTable(self.spark, f"{self.path}/{name}", schema, keys)
-
-
-def replace_keys(current: DataFrame | None, new: DataFrame, covered: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``current`` whose keys are not covered, plus the new rows.
-
-    ``covered`` lists every key the new data replaces, including keys whose
-    replacement is empty, so an empty replacement clears them.
-    """
-    if current is None:
-        return new
-    kept = current.join(covered.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(new, allowMissingColumns=True)

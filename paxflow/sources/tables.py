@@ -7,7 +7,6 @@ pushes filters into the scan, so callers select only what they use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TABLES = (
     "sites",
@@ -35,11 +34,6 @@ def zone_policy(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "zone_policy").dropDuplicates(["site_id", "zone"])
 
 
-def policy_of(policy: DataFrame) -> DataFrame:
-    """Deduplicate a policy DataFrame to one row per site and zone."""
-    return policy.dropDuplicates(["site_id", "zone"])
-
-
 class Tables:
     """Lazy access to the stored tables under one directory."""
 
@@ -53,6 +47,3 @@ class Tables:
                 return zone_policy(self.spark, self.base)
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
-
-    def history_flights(self) -> DataFrame:
-        return self.flights.filter(F.col("dataset") == "history")

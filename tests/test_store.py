@@ -34,7 +34,8 @@ def test_later_runs_find_what_was_stored(spark, opened):
     assert rows_of(opened()) == [(1, "a", "given"), (1, "a", "more"), (2, "a", "given"), (2, "b", "given"), (3, "a", "new")]
     before = files_of(opened().path)
     first = opened().current()
-    opened().replace(frame(spark, (1, "a", "other"), (2, "b", "not covered")), covered=frame(spark, (1, "a", None), (3, "a", None)))
+    opened().replace(frame(spark, (1, "a", "other")), also=frame(spark, (3, "a", None)))
+    assert sorted(map(tuple, opened().stored_keys().collect())) == [(1, "a"), (3, "a")]
     assert rows_of(opened()) == [(1, "a", "other"), (2, "a", "given"), (2, "b", "given")]
     opened().append(frame(spark, (1, "a", "more")))
     opened().clear(frame(spark, (2, "b", None)))
@@ -48,7 +49,7 @@ def test_failed_write_leaves_no_trace(spark, opened):
     stored = rows_of(opened())
     broken = frame(spark, (1, "a", "x"), (2, "a", "y")).withColumn("value", F.when(F.col("site_id") == 2, F.raise_error(F.lit("broken"))).otherwise("x"))
     with pytest.raises(Exception, match="broken"):
-        opened().replace(broken, covered=frame(spark, (1, "a", None), (2, "a", None)))
+        opened().replace(broken)
     assert rows_of(opened()) == stored
 
 

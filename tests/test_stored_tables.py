@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from paxflow.plans import jobs, queries
+from paxflow.plans.context import Context
 from paxflow.sources import store
 
 
@@ -39,21 +40,40 @@ def test_cleaning_stores_files_without_a_flight_column(spark, data_dir):
         assert sorted(map(str, found.collect())) == want
 
 
-def test_new_flights_are_appended_to_the_stored_history(spark, data_dir, monkeypatch):
-    appended = []
-    append = store.append_rows
-
-    def watched(df, path, *args):
-        before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*.parquet")}
-        old = spark.read.parquet(path).count()
-        append(df, path, *args)
-        assert before and all(os.path.getmtime(f) == at for f, at in before.items())
-        appended.append((path, old))
-
-    monkeypatch.setattr(store, "append_rows", watched)
-    new = jobs.append_history(spark, os.path.join(data_dir, "sf0.001"))
-    [(path, old)] = appended
-    history = spark.read.parquet(path)
-    key = ["site_id", "flight_id", "scheduled_time"]
-    assert new.count() > 0 and history.count() == old + new.count()
-    assert new.join(history, key, "left_anti").count() == 0
+def test_new_flights_are_appended_to_the_stored_history(spark, data_dir, tmp_path):
+    """A second run finds what the first one stored and adds nothing; no file is written anew."""
+    base, key = os.path.join(data_dir, "sf0.001"), ["site_id", "flight_id", "scheduled_time"]
+    spark.conf.set(store.STORE_CONF, str(tmp_path))
+    try:
+        given = Context(spark, base).prepared.where("dataset = 'history'").count()
+        new = jobs.append_history(spark, base)
+        files = {f: os.path.getmtime(f) for f in glob.glob(f"{tmp_path}/**/*.parquet", recursive=True)}
+        stored = sum(spark.read.parquet(f).count() for f in files if "/rows/" in f)
+        history = jobs.stored_flights(Context(spark, base)).current().where("kind = 'history'")
+        assert stored == new.count() > 0 and history.count() == given + stored
+        assert new.join(history, key, "left_anti").count() == 0
+        assert jobs.append_history(spark, base).count() == 0
+        assert sorted(map(str, jobs.upload_training_job(spark, base).select(key).collect())) == sorted(map(str, history.select(key).collect()))
+        assert all(os.path.getmtime(f) == at for f, at in files.items())
+    finally:
+        spark.conf.unset(store.STORE_CONF)
+
+
+def test_snapshots_replace_earlier_ones(spark, data_dir, tmp_path):
+    spark.conf.set(store.STORE_CONF, str(tmp_path))
+    try:
+        first, second = (sorted(map(str, jobs.replace_snapshot(spark, os.path.join(data_dir, "sf0.001")).collect())) for _ in range(2))
+        assert first == second != []
+    finally:
+        spark.conf.unset(store.STORE_CONF)
+
+
+def test_alerts_of_a_run_replace_the_stored_ones(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    run = jobs.five_zone_alerts(spark, base)
+    stored = jobs.replace_alerts(spark, base)
+    sites = Context(spark, base).policy.select("site_id", "zone")
+    mine = stored.join(sites, ["site_id", "zone"], "left_semi")
+    columns = ["site_id", "zone", "window_start", "type", "units_to_open"]
+    assert sorted(map(str, mine.select(columns).collect())) == sorted(map(str, run.select(columns).collect())) != []
+    assert {x.status for x in mine.select("status").distinct().collect()} == {"OPEN"}
