@@ -31,8 +31,8 @@ EMA_ALPHA = 0.5
 DELAY_PER_EXCESS = 0.3
 MAX_CONGESTION_DELAY = 60.0
 MAX_IMPUTED_DELAY = 90.0
-# Rows of history the EMA fold reads; older rows weigh (1 - alpha)^64 < 1e-19.
-EMA_FRAME = 64
+# Rows whose average is folded at a time; the average of earlier blocks is carried over.
+EMA_BLOCK = 64
 
 FEATURES_15 = [
     "num_flights", "avg_delay", "max_delay", "hour", "minute", "day_of_week", "is_peak_hour",
@@ -129,18 +129,23 @@ def with_congestion(demand: DataFrame, keys=("site_id", "dataset")) -> DataFrame
     """Add ``ema`` and ``congestion_delay`` to check-in demand rows.
 
     excess_i = max(0, pax_i - 50 x desks_i); ema_0 = 0; ema_i = ema_(i-1)/2 + excess_(i-1)/2,
-    stepping over rows (gaps are skipped). The recursion is folded over the previous
-    64 rows in order, which equals the unbounded recursion to double precision.
+    stepping over rows (gaps are skipped). The recursion is folded within blocks of rows. What
+    each block ends with is carried on to all later ones, halved for each row in between.
     """
-    w = _series_window(keys)
-    excess = F.greatest(F.col("total_pax") - DESK_CAPACITY * F.col("checkin_desks"), F.lit(0)).cast("double")
-    a = F.lit(EMA_ALPHA)
-    ema = F.aggregate(
-        F.collect_list(excess).over(w.rowsBetween(-EMA_FRAME, -1)),
-        F.lit(0.0),
-        lambda acc, x: (F.lit(1.0) - a) * acc + a * x,
-    )
-    return demand.withColumn("ema", ema).withColumn(
+    w, keep = _series_window(keys), 1.0 - EMA_ALPHA
+    block = Window.partitionBy(*keys, "_block").orderBy("window_start")
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    fold = lambda values, factor, share: F.aggregate(values, F.lit(0.0), lambda acc, x: factor * acc + share * x)
+    place = F.row_number().over(w) - 1
+    d = demand.withColumn("_place", place).withColumns({
+        "_block": F.floor(F.col("_place") / EMA_BLOCK), "_place": F.col("_place") % EMA_BLOCK,
+        "_excess": F.greatest(F.col("total_pax") - DESK_CAPACITY * F.col("checkin_desks"), F.lit(0)).cast("double")})
+    d = d.withColumn("_own", fold(F.collect_list("_excess").over(earlier(block)), keep, EMA_ALPHA))
+    ends = F.when(F.col("_place") == EMA_BLOCK - 1, keep * F.col("_own") + EMA_ALPHA * F.col("_excess"))
+    carried = fold(F.collect_list(ends).over(earlier(w)), keep**EMA_BLOCK, 1.0)
+    ema = F.col("_own") + carried * F.pow(F.lit(keep), F.col("_place"))
+    demand = d.withColumn("ema", ema).drop("_place", "_block", "_excess", "_own")
+    return demand.withColumn(
         "congestion_delay",
         F.least(F.lit(MAX_CONGESTION_DELAY), round_half_even(F.lit(DELAY_PER_EXCESS) * F.col("ema"), 1)),
     )

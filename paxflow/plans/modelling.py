@@ -106,8 +106,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return result
 
 
-def _mean_error(predicted, actual="total_pax", where=F.lit(True)):
-    return F.avg(F.when(where, F.abs(predicted - F.col(actual))))
+def _mean_error(predicted, where=None):
+    error = F.abs(predicted - F.col("total_pax"))
+    return F.avg(error if where is None else F.when(where, error))
 
 
 def _training_mean(rows: DataFrame) -> float | None:

@@ -1,7 +1,8 @@
 """Spread, window demand, features, derived forecasts and staffing on hand-worked cases."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from paxflow.operators import demand as dm
@@ -124,3 +125,15 @@ def test_dedup_keeps_first_loaded(spark):
     rows = fl.prepared_flights(f).orderBy("flight_id").collect()
     assert [(r.flight_id, r.pax_count, r.delay_min, r.checkin_desks) for r in rows] == [
         ("X", 100, 0, 1), ("x", 130, 0, 1)]
+
+
+def test_congestion_counts_every_earlier_row(spark):
+    """One crowded window, then quiet ones: the average halves with each row and never jumps to zero."""
+    start = datetime(2025, 9, 1)
+    rows = [(1, "history", start + timedelta(minutes=30 * i), 1100 if i in (0, 70) else 10, 2) for i in range(200)]
+    demand = spark.createDataFrame(rows, "site_id bigint, dataset string, window_start timestamp_ntz, total_pax bigint, checkin_desks bigint")
+    expected = [0.0]
+    for row in rows[:-1]:
+        expected.append(expected[-1] / 2 + max(0, row[3] - 100) / 2)
+    got = [r.ema for r in dm.with_congestion(demand).orderBy("window_start").collect()]
+    assert got == pytest.approx(expected, rel=1e-12, abs=0)
