@@ -83,10 +83,10 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
     encoded = stored(bpe.encode_texts(docs, word_tokenizer()).select("doc_id", "token_ids"), "token-ids")
     decoded = bpe.decode_ids(encoded, word_tokenizer())
-    return decoded.select(
+    return stored(decoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256")), "token-digests")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
