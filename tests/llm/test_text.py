@@ -139,12 +139,21 @@ def test_rare_words_depend_on_their_context(spark):
     assert total(1000) > total(1100) + 2
 
 
-def test_word_probabilities_add_up_to_one():
-    rng = np.random.default_rng(3)
-    mass = rng.integers(1, 50, 300)
-    target, previous, skip = rng.integers(0, 300, 5000), *rng.integers(0, 9, (2, 5000), np.uint32)
-    decisions = maxent_lm.Decisions(mass)
-    weights = decisions.fit(target, previous, skip)
-    every = np.arange(300), np.full(300, 4, np.uint32), np.full(300, 7, np.uint32)
-    assert np.exp(decisions.log_probability(weights, *every)).sum() == pytest.approx(1)
-    assert np.exp(decisions.log_probability([], *every)) == pytest.approx(mass / mass.sum(), rel=1e-4)
+def test_word_probabilities_add_up_to_one(spark):
+    model = maxent_lm.train(frame(spark, ROWS))
+    assert np.abs(model.weights).max() > 0.5
+    groups = np.arange(maxent_lm.CLASSES**2, dtype=np.uint64)
+    every = groups // maxent_lm.CLASSES | groups % maxent_lm.CLASSES << np.uint64(maxent_lm.CLASS_BITS)
+    assert (maxent_lm.group_of(every) == groups).all()
+    before = maxent_lm.tokens([b"two words"])[0][:2]
+    found = np.column_stack((np.tile(before, (len(every), 1)), every)).ravel()
+    assert np.exp(model.log_probability(found)[2::3]).sum() == pytest.approx(1, rel=1e-4)
+    # Within a group: every known word's count and one, and one for unseen words.
+    assert model.group_sizes.sum() == model.train_tokens + model.distinct + len(every)
+
+
+def test_language_model_without_training_texts(spark):
+    model = maxent_lm.train(frame(spark, []))
+    got = maxent_lm.score(frame(spark, [(1, "a b"), (2, None)]), model).collect()
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in got} == {(1, 3, 0, 0.0), (2, 1, 0, 0.0)}
+    assert maxent_lm.score(frame(spark, []), model).count() == 0
