@@ -6,7 +6,8 @@ result, as its words and syllables occur there. If another language comes close,
 result counts as uncertain (``accepted`` is false), with ``score`` telling how clear it is.
 
 Texts are compared by their distinct words in lower case, so repetition and marks have no
-weight. Null texts and texts without letters are ``und`` with score 0. Ties go to the
+weight. Null texts and texts without letters are ``und`` with score 0; digits and number signs such
+as fractions are no letters. Ties go to the
 language with more training texts. Rows without text or language are not learned from.
 """
 
@@ -22,6 +23,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .names import unused_name
+
 UNKNOWN = "und"
 #: The dictionaries are made from so many texts of each language at most.
 SAMPLE_TEXTS = 300
@@ -31,11 +34,24 @@ LEAST_SCORE = 0.6
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def letters_of(text: str | None) -> bytes:
-    words = dict.fromkeys(_WORD.findall((text or "").lower()))
+def words_of(text: str | None) -> list[str]:
+    """The different words in lower case, in order of appearance."""
+    found = dict.fromkeys(_WORD.findall((text or "").lower()))
+    if not all(map(str.isalpha, found)):  # the pattern lets number signs such as fractions through
+        found = dict.fromkeys(word for x in found for word in "".join(c if c.isalpha() else " " for c in x).split())
+    return list(found)
+
+
+def joined(words: list[str]) -> bytes:
     return f" {' '.join(words)} ".encode("utf-8", "surrogatepass") if words else b""
 
 
+def excerpt(text: str, size: int) -> bytes:
+    """About ``size`` bytes of the text's words at most, taken evenly from all of it."""
+    words = words_of(text)
+    return joined(words[:: -(-len(joined(words)) // size) or 1])
+
+
 @dataclass
 class LanguageModel:
     """A dictionary for each language, the most common language first."""
@@ -56,18 +72,26 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> LanguageModel:
-    """Dictionaries from up to ``texts`` texts of each language of (text, lang), chosen by hash."""
+    """Dictionaries from up to ``texts`` different texts of each language of (text, lang), chosen by hash.
+
+    Hashes are ranked first, so only chosen texts are cut up, where they are, and their excerpts sent.
+    """
     labelled = labelled.where("lang is not null and text is not null")
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (labelled.select("lang", "text").withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= texts)
-              .select("lang", F.substring("text", 1, DICTIONARY_BYTES).alias("text")))
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = labelled.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= texts)
+    chosen = chosen.withColumn("n", F.count("*").over(Window.partitionBy("lang")))
+
+    @F.pandas_udf("binary")
+    def excerpts(texts: pd.Series, n: pd.Series) -> pd.Series:
+        return pd.Series([excerpt(x, 2 * DICTIONARY_BYTES // k) for x, k in zip(texts, n)], dtype=object)
+
+    sample = labelled.join(chosen, ["lang", "hash"]).select("lang", "hash", excerpts("text", "n").alias("words")).distinct()
     counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     by_lang: dict[str, list[bytes]] = {x: [] for x in sorted(counts, key=lambda x: (-counts[x], x))}
-    for row in sample.orderBy("lang", "text").toLocalIterator():
-        by_lang[row.lang].append(letters_of(row.text))
-    share = {lang: 2 * DICTIONARY_BYTES // max(1, len(found)) for lang, found in by_lang.items()}
-    return LanguageModel({lang: b"".join(x[: share[lang]] for x in found)[:DICTIONARY_BYTES]
-                          for lang, found in by_lang.items() if any(found)})
+    for row in sample.orderBy("lang", "hash", "words").collect():  # at most two dictionaries' size for each language
+        by_lang[row.lang].append(bytes(row.words))
+    return LanguageModel({lang: b"".join(found)[:DICTIONARY_BYTES] for lang, found in by_lang.items() if any(found)})
 
 
 def classify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -88,8 +112,9 @@ def classify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     def languages(texts: pd.Series) -> pd.DataFrame:
         if "made" not in state:
             state["made"] = model.compressors()
-        found = [best(letters_of(x), state["made"]) for x in texts]
+        found = [best(joined(words_of(x)), state["made"]) for x in texts]
         return pd.DataFrame([(lang, score, score >= model.least_score) for lang, score in found], columns=names)
 
     state: dict = {}
-    return docs.withColumn("_found", languages(text)).select(*[c for c in docs.columns if c not in (text, *names)], "_found.*")
+    found = unused_name(docs, "found")
+    return docs.withColumn(found, languages(text)).select(*[c for c in docs.columns if c not in (text, *names)], f"{found}.*")

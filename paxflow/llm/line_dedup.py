@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .names import unused_name
 from .storage import stored
 
 THRESHOLD = 0.8
@@ -119,7 +120,8 @@ def removed_by_document(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
 
 def without_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with the repeated lines cut out of their texts; a text may become empty."""
-    removed = removed_by_document(docs, threshold).withColumnRenamed("removed_lines", "_removed")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.drop("_removed").join(removed, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    lines = unused_name(docs, "removed_lines")
+    removed = removed_by_document(docs, threshold).withColumnRenamed("removed_lines", lines)
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(lines, i))
+    text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return docs.join(removed, "doc_id", "left").withColumn("text", text).select(*docs.columns)

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .lexicon import Lexicon
+from .names import unused_name
+from .storage import stored
 
 #: The lexicon holds the most telling terms, so many at most.
 MOST_TERMS = 5_000
@@ -101,12 +103,15 @@ def _counted(rows: DataFrame, terms: list[str]) -> DataFrame:
             state["lexicon"] = Lexicon(terms)
         return pd.DataFrame([find_terms(x, state["lexicon"]) for x in texts], columns=FEATURES, dtype="int64")
 
-    return rows.drop(*FEATURES).withColumn("_found", count("text")).select("*", "_found.*").drop("_found")
+    rows = rows.drop(*FEATURES)
+    found = unused_name(rows, "found")
+    return rows.withColumn(found, count("text")).select("*", f"{found}.*").drop(found)
 
 
 def train(labelled: DataFrame) -> ToxicityModel:
     """Learn from all rows of (text, toxic)."""
     labelled = labelled.where("toxic in (0, 1) and text is not null").groupBy("text").agg(F.max(F.col("toxic").cast("long")).alias("toxic"))
+    labelled = stored(labelled, "labelled-texts")  # read several times, while grouping would shuffle the texts each time
     terms = telling_terms(labelled)
     counted = _counted(labelled.select("toxic", "text"), terms)
     table = counted.groupBy(*FEATURES).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas()  # MOST_COUNT bounds its rows

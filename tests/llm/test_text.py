@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from tokenizers import AddedToken, Tokenizer
 
-from paxflow.llm import bpe, chat_format, fingerprints, language_id, maxent_lm, toxicity
+from paxflow.llm import bpe, chat_format, fingerprints, language_id, line_dedup, maxent_lm, toxicity
 from paxflow.llm.lexicon import Lexicon
-from tests.llm.data import documents, frame, sentence
+from tests.llm.data import WORDS, documents, frame, sentence
 
 ROWS = documents()
 
@@ -78,7 +78,7 @@ def test_language_held_out(spark):
     text = lambda lang: " ".join(rng.choice(made_up[lang]) + rng.choice(made_up[lang]) for _ in range(40))
     train = [(text(x), x) for x in made_up for _ in range(30)] + [(None, "aa"), ("thon", None)]
     model = language_id.train(spark.createDataFrame(train, "text string, lang string"))
-    rows = [(i, text(x)) for i, x in enumerate(list(made_up) * 20)] + [(90, None), (91, " 12 !"), (92, "")]
+    rows = [(i, text(x)) for i, x in enumerate(list(made_up) * 20)] + [(90, None), (91, " 12 !"), (92, "½ ² ①")]
     got = {r.doc_id: r for r in language_id.classify(frame(spark, rows), model).collect()}
     assert all(got[i].lang_pred == x for i, x in enumerate(list(made_up) * 20))
     assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (90, 91, 92))
@@ -157,3 +157,20 @@ def test_language_model_without_training_texts(spark):
     got = maxent_lm.score(frame(spark, [(1, "a b"), (2, None)]), model).collect()
     assert {(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in got} == {(1, 3, 0, 0.0), (2, 1, 0, 0.0)}
     assert maxent_lm.score(frame(spark, []), model).count() == 0
+
+
+def test_excerpts_come_from_the_whole_text():
+    words = sorted({a + b for a in WORDS for b in WORDS})
+    taken = language_id.excerpt(" ".join(words), 1000).decode().split()
+    places = [words.index(w) for w in taken]
+    assert 300 < len(" ".join(taken)) <= 1000 and places[0] == 0 and places[-1] > len(words) * 0.95
+    assert language_id.words_of("Ab½c 3² ab") == ["ab", "c"]
+
+
+def test_columns_named_like_helpers_stay(spark):
+    rows = [(1, "one two three\none two three", "a", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found string, removed_lines string")
+    model = toxicity.ToxicityModel([], [0.0] * 5)
+    assert [(r.found, r.removed_lines) for r in toxicity.score(docs, model).collect()] == [("a", "b")]
+    assert [(r.found, r.removed_lines) for r in language_id.classify(docs, language_id.LanguageModel({})).collect()] == [("a", "b")]
+    assert [tuple(r) for r in line_dedup.without_repeated_lines(docs).collect()] == [(1, "one two three", "a", "b")]
