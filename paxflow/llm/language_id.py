@@ -75,6 +75,7 @@ def train(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> LanguageModel:
     """Dictionaries from up to ``texts`` different texts of each language of (text, lang), chosen by hash.
 
     Hashes are ranked first, so only chosen texts are cut up, where they are, and their excerpts sent.
+    All tasks get the chosen hashes: at most ``texts`` for each language.
     """
     labelled = labelled.where("lang is not null and text is not null")
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
@@ -86,7 +87,7 @@ def train(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> LanguageModel:
     def excerpts(texts: pd.Series, n: pd.Series) -> pd.Series:
         return pd.Series([excerpt(x, 2 * DICTIONARY_BYTES // k) for x, k in zip(texts, n)], dtype=object)
 
-    sample = labelled.join(chosen, ["lang", "hash"]).select("lang", "hash", excerpts("text", "n").alias("words")).distinct()
+    sample = labelled.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "hash", excerpts("text", "n").alias("words")).distinct()
     counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     by_lang: dict[str, list[bytes]] = {x: [] for x in sorted(counts, key=lambda x: (-counts[x], x))}
     for row in sample.orderBy("lang", "hash", "words").collect():  # at most two dictionaries' size for each language
