@@ -89,6 +89,22 @@ def test_repeated_lines(spark):
         assert kept[doc_id] == lines
 
 
+def test_only_lines_that_may_be_similar_are_compared_by_words(spark, monkeypatch):
+    kept, stored = [], line_dedup.stored
+
+    def watched(df, name):
+        out = stored(df, name)
+        if "words" in out.columns:
+            kept.extend(tuple(r.at) for r in out.collect())
+        return out
+
+    monkeypatch.setattr(line_dedup, "stored", watched)
+    same = " ".join(f"same{i}" for i in range(300))
+    texts = [" ".join(f"word{i}of{n}" for i in range(30)) for n in range(50)] + [f"{same} first", f"{same} second"]
+    assert [tuple(x) for x in line_dedup.repeated_lines(frame(spark, list(enumerate(texts)))).collect()] == [(51, 0)]
+    assert sorted(kept) == [(50, 0), (51, 0)]
+
+
 def test_benchmark_items(spark):
     rng = random.Random(8)
     items = [(i, sentence(rng, n)) for i, n in enumerate((30, 60, 6, 3))] + [(9, None), (10, " "), (11, "Two words")]
