@@ -123,6 +123,18 @@ def test_language_model(spark):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
 
 
+def test_every_update_learns_from_all_texts(spark, monkeypatch):
+    read, added_up = [], maxent_lm.added_up
+
+    def counted(texts, tables, add):
+        read.append(texts.count())
+        return added_up(texts, tables, add)
+
+    monkeypatch.setattr(maxent_lm, "added_up", counted)
+    maxent_lm.train(frame(spark, ROWS))
+    assert read == [len(ROWS)] * (1 + maxent_lm.UPDATES)
+
+
 def test_rare_words_depend_on_their_context(spark):
     # Made-up words: 1,200 frequent ones, and 40 rare ones that follow one other rare word each.
     rng = random.Random(8)
