@@ -105,6 +105,22 @@ def test_only_lines_that_may_be_similar_are_compared_by_words(spark, monkeypatch
     assert sorted(kept) == [(50, 0), (51, 0)]
 
 
+def test_long_unlike_lines_with_common_words_are_not_paired(spark, monkeypatch):
+    pairs, stored = [], line_dedup.stored
+
+    def watched(df, name):
+        out = stored(df, name)
+        if name == "line-pairs":
+            pairs.extend(out.collect())
+        return out
+
+    monkeypatch.setattr(line_dedup, "stored", watched)
+    rng = random.Random(5)
+    texts = [" ".join(rng.sample([f"word{i}" for i in range(600)], 150)) for _ in range(100)]
+    assert line_dedup.repeated_lines(frame(spark, list(enumerate(texts)))).count() == 0
+    assert not pairs
+
+
 def test_benchmark_items(spark):
     rng = random.Random(8)
     items = [(i, sentence(rng, n)) for i, n in enumerate((30, 60, 6, 3))] + [(9, None), (10, " "), (11, "Two words")]
