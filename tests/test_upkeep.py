@@ -94,6 +94,21 @@ def test_backfill_runs_build_on_each_other(spark, data_dir, kept):
     assert all(r.history_flights == held.get(r.site_id, 0) for r in again)
 
 
+def test_backfill_prepares_stored_flights_once(spark, data_dir, monkeypatch):
+    """Each run compares its flights with stored ones of the same time only."""
+    plans, new_rows = [], jobs.new_history_rows
+
+    def watched(stored, cleaned):
+        plans.append(stored._jdf.queryExecution().optimizedPlan().toString())
+        return new_rows(stored, cleaned)
+
+    monkeypatch.setattr(jobs, "new_history_rows", watched)
+    upkeep.history_backfill_job(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(plans) > 1
+    assert not any("min_by" in plan or "max_by" in plan for plan in plans)
+    assert all("scheduled_time" in plan and ">=" in plan and "<=" in plan for plan in plans)
+
+
 def test_restored_flights_equal_the_exported_ones(spark, data_dir, tmp_path):
     """Ids made up to be hard on CSV."""
     ids = ["", " a ", 'q"uo"te', '"', "x,y;z", "line\nbreak", "cr\r\nlf\r", "nan", "007", "1e5", "\\", '\\"', "#c", "żółć ✈", "null", "\t", "a" * 5000]
