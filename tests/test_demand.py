@@ -137,3 +137,9 @@ def test_congestion_counts_every_earlier_row(spark):
         expected.append(expected[-1] / 2 + max(0, row[3] - 100) / 2)
     got = [r.ema for r in dm.with_congestion(demand).orderBy("window_start").collect()]
     assert got == pytest.approx(expected, rel=1e-12, abs=0)
+
+
+def test_shares_are_looked_up_for_each_flight(spark, data_dir, capsys):
+    dm.spread_flights(fl.prepared_flights(spark.read.parquet(f"{data_dir}/sf0.001/flights.parquet"))).explain()
+    lines = capsys.readouterr().out.splitlines()
+    assert any("EXP(" in line for line in lines) and not any("EXP(" in line and "pax_count" in line for line in lines)
