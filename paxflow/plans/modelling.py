@@ -96,6 +96,7 @@ def forecasters(spark: SparkSession, rows: dict[str, DataFrame], features: Calla
 
 
 def zone_forecasters(spark: SparkSession, c: SensorContext, rows_of=training_rows) -> dict[str, Forecaster]:
+    c.store_demand()
     return forecasters(spark, {zone: rows_of(c, zone) for zone in MODELLED_ZONES}, dm.feature_columns)
 
 

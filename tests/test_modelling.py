@@ -86,3 +86,15 @@ def test_later_counts_change_no_earlier_week(spark, data_dir):
     again = modelling.backtest(spark, changed, "2025-10-20").orderBy("week_start").collect()
     assert len(whole) >= 2 and whole[0] == again[0] and whole[1].training_rows == again[1].training_rows
     assert whole[1].mean_mae != again[1].mean_mae
+
+
+@pytest.mark.parametrize("job", ["train_forecaster"])
+def test_flights_are_spread_once(spark, data_dir, monkeypatch, job):
+    reads = []
+    write = modelling.store.write_table
+    monkeypatch.setattr(modelling.store, "write_table", lambda df, *args, **more: reads.append(
+        any("flights.parquet" in file for file in df.inputFiles())) or write(df, *args, **more))
+    monkeypatch.setattr(modelling.ml, "fit_forecaster", lambda *args: [])
+    base = os.path.join(data_dir, "sf0.001")
+    getattr(modelling if job == "train_forecaster" else modelling.jobs, job)(spark, base)
+    assert sum(reads) == 1
