@@ -88,7 +88,7 @@ def test_later_counts_change_no_earlier_week(spark, data_dir):
     assert whole[1].mean_mae != again[1].mean_mae
 
 
-@pytest.mark.parametrize("job", ["train_forecaster"])
+@pytest.mark.parametrize("job", ["sensor_feedback_job", "train_forecaster"])
 def test_flights_are_spread_once(spark, data_dir, monkeypatch, job):
     reads = []
     write = modelling.store.write_table
