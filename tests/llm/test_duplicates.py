@@ -1,6 +1,7 @@
 """Searches for repeated text against brute force."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -145,3 +146,25 @@ def test_short_items_with_other_spaces(spark):
     rows = [(0, f"he asked {item} and left again"), (1, item), (2, "who is there ? he asked")]
     found = decontamination.find_items(frame(spark, rows), spark.createDataFrame([(7, item)], "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 7), (1, 7)}
+
+
+def test_lines_that_share_a_word_are_shuffled_once(spark, monkeypatch):
+    plans, stored = [], line_dedup.stored
+
+    def watched(df, name):
+        if name == "line-pairs":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(line_dedup, "stored", watched)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        line_dedup.repeated_lines(frame(spark, ROWS))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    shuffles = [sum("Exchange hashpartitioning(word#" in x and "ReusedExchange" not in x for x in plan.split("\n")) for plan in plans]
+    assert sum(shuffles) == 2 * line_dedup.PARTS and max(shuffles) == 1
