@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import AddedToken, Tokenizer
 
@@ -107,6 +108,20 @@ def test_toxicity_held_out(spark):
     assert {r.score for r in toxicity.score(frame(spark, rows), empty).collect()} == {0.0}
 
 
+def test_labelled_texts_are_picked_where_they_are_read(spark, tmp_path):
+    rows = [(i, f"text {i % 70_000}") for i in range(80_000)] + [(None, "no id"), (5, "same id"), (6, None), (90_000, "")]
+    spark.createDataFrame(pd.DataFrame(rows, columns=["doc_id", "text"]).astype({"doc_id": "Int64"})).coalesce(2).write.parquet(f"{tmp_path}/docs")
+    labels = [(i, i % 3 == 0) for i in range(0, 80_000, 7)] + [(5, 1), (5, 0), (6, 1), (90_000, 0), (None, 1), (11, None), (12, 2)]
+    expected = {}
+    for doc_id, toxic in labels:
+        for text in [] if doc_id is None or toxic not in (0, 1) else [rows[doc_id][1]] if doc_id < 80_000 else [""]:
+            for x in [text, *["same id"] * (doc_id == 5)]:
+                expected[x] = max(expected.get(x, 0), int(toxic))
+    labels = spark.createDataFrame([(i, None if x is None else int(x)) for i, x in labels], "doc_id long, toxic int")
+    got = [tuple(r) for r in toxicity.labelled_texts(spark.read.parquet(f"{tmp_path}/docs"), labels).collect()]
+    assert len(got) == len(expected) and dict(got) == expected
+
+
 def test_language_model(spark):
     words = lambda text: [*(text or "").lower().replace("\n", " ").replace("\t", " ").split(), None]
     counts = Counter(w for i, text in ROWS if i % 3 for w in words(text))
