@@ -108,6 +108,22 @@ def test_toxicity_held_out(spark):
     assert {r.score for r in toxicity.score(frame(spark, rows), empty).collect()} == {0.0}
 
 
+def test_near_copies_of_a_toxic_text_make_no_terms(spark):
+    # Made-up insults and words, so that no real ones stand here.
+    rng = random.Random(7)
+    copied = [f"odd{a}{b}" for a in "abcdefgh" for b in "klmnoprs"]
+
+    def near_copy():
+        words = list(copied)
+        words[rng.randrange(len(words))] = rng.choice(WORDS)
+        return f"{' '.join(words)} grobnak {sentence(rng, 1)}"
+
+    train = [(near_copy(), 1) for _ in range(30)] + [(f"{sentence(rng, 10)} grobnak {sentence(rng, 10)}", 1) for _ in range(30)]
+    train += [(sentence(rng, 22), 0) for _ in range(200)]
+    terms = toxicity.train(spark.createDataFrame(train, "text string, toxic int")).terms
+    assert "grobnak" in terms and not set(copied) & set(terms)
+
+
 def test_labelled_texts_are_picked_where_they_are_read(spark, tmp_path):
     rows = [(i, f"text {i % 70_000}") for i in range(80_000)] + [(None, "no id"), (5, "same id"), (6, None), (90_000, "")]
     spark.createDataFrame(pd.DataFrame(rows, columns=["doc_id", "text"]).astype({"doc_id": "Int64"})).coalesce(2).write.parquet(f"{tmp_path}/docs")
